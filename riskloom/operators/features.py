@@ -16,23 +16,95 @@ from riskloom import presets as P
 from riskloom.functions import count_rows, count_true, safe_ratio
 
 
+# A measure is (name, kind, input): kind is count, count_if, avg, sum or max. Every
+# kind can be computed from partial results of disjoint row sets and merged later,
+# which the incremental and streaming jobs use.
+Measure = tuple[str, str, "Column | None"]
+
+
+def measures_from_spec(spec: list[Measure]) -> dict[str, Column]:
+    """Plain aggregate expressions of a measure list."""
+    out = {}
+    for name, kind, expr in spec:
+        if kind == "count":
+            out[name] = count_rows()
+        elif kind == "count_if":
+            out[name] = count_true(expr)
+        elif kind == "avg":
+            out[name] = F.avg(expr)
+        elif kind == "sum":
+            out[name] = F.sum(expr)
+        elif kind == "max":
+            out[name] = F.max(expr)
+        else:
+            raise ValueError(kind)
+    return out
+
+
+def partial_columns(spec: list[Measure]) -> list[Column]:
+    """Aggregates of one row set that merge with those of other row sets."""
+    cols = []
+    for name, kind, expr in spec:
+        if kind == "count":
+            cols.append(count_rows().alias(f"{name}__n"))
+        elif kind == "count_if":
+            cols.append(count_true(expr).alias(f"{name}__n"))
+        elif kind in ("avg", "sum"):
+            cols += [F.sum(expr).alias(f"{name}__s"), F.count(expr).alias(f"{name}__c")]
+        elif kind == "max":
+            cols.append(F.max(expr).alias(f"{name}__m"))
+    return cols
+
+
+def merge_columns(spec: list[Measure]) -> list[Column]:
+    """Re-aggregates partial rows of the same key."""
+    cols = []
+    for name, kind, _ in spec:
+        if kind in ("count", "count_if"):
+            cols.append(F.sum(f"{name}__n").alias(f"{name}__n"))
+        elif kind in ("avg", "sum"):
+            cols += [F.sum(f"{name}__s").alias(f"{name}__s"), F.sum(f"{name}__c").alias(f"{name}__c")]
+        elif kind == "max":
+            cols.append(F.max(f"{name}__m").alias(f"{name}__m"))
+    return cols
+
+
+def final_columns(spec: list[Measure]) -> list[Column]:
+    """The measures from merged partials (null where no value contributed)."""
+    cols = []
+    for name, kind, _ in spec:
+        if kind in ("count", "count_if"):
+            cols.append(F.col(f"{name}__n").alias(name))
+        elif kind == "avg":
+            cols.append(F.when(F.col(f"{name}__c") > 0, F.col(f"{name}__s") / F.col(f"{name}__c")).alias(name))
+        elif kind == "sum":
+            cols.append(F.when(F.col(f"{name}__c") > 0, F.col(f"{name}__s")).alias(name))
+        elif kind == "max":
+            cols.append(F.col(f"{name}__m").alias(name))
+    return cols
+
+
 def entity_aggregate(df: DataFrame, key: str | list[str], measures: dict[str, Column]) -> DataFrame:
     """One row per key value (null keys form one group) with the named aggregates."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
 
 
+def previous_spec() -> list[Measure]:
+    return [
+        ("prev_count", "count", None),
+        ("approved_count", "count_if", F.col("NAME_CONTRACT_STATUS") == F.lit(P.APPROVED)),
+        ("avg_prev_credit", "avg", F.col("AMT_CREDIT")),
+        ("max_prev_credit", "max", F.col("AMT_CREDIT")),
+        ("avg_term", "avg", F.col("CNT_PAYMENT")),
+        ("most_recent_prev_days", "max", F.col("DAYS_DECISION")),
+        ("total_down_payment", "sum", F.col("AMT_DOWN_PAYMENT")),
+        ("avg_annuity", "avg", F.col("AMT_ANNUITY")),
+    ]
+
+
 def previous_measures() -> dict[str, Column]:
-    return {
-        "prev_count": count_rows(),
-        "approved_count": count_true(F.col("NAME_CONTRACT_STATUS") == F.lit(P.APPROVED)),
-        "avg_prev_credit": F.avg("AMT_CREDIT"),
-        "max_prev_credit": F.max("AMT_CREDIT"),
-        "avg_term": F.avg("CNT_PAYMENT"),
-        "most_recent_prev_days": F.max("DAYS_DECISION"),
-        "total_down_payment": F.sum("AMT_DOWN_PAYMENT"),
-        "avg_annuity": F.avg("AMT_ANNUITY"),
-    }
+    return measures_from_spec(previous_spec())
 
 
 def agg_previous(previous_application: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
@@ -41,15 +113,19 @@ def agg_previous(previous_application: DataFrame, key: str = P.CLIENT_ID) -> Dat
     return entity_aggregate(previous_application, key, previous_measures())
 
 
+def bureau_spec() -> list[Measure]:
+    return [
+        ("bureau_loans", "count", None),
+        ("active_loans", "count_if", F.col("CREDIT_ACTIVE") == F.lit(P.ACTIVE)),
+        ("avg_credit_amount", "avg", F.col("AMT_CREDIT_SUM")),
+        ("max_overdue", "max", F.col("AMT_CREDIT_MAX_OVERDUE")),
+        ("avg_days_since_credit", "avg", F.col("DAYS_CREDIT")),
+        ("total_debt", "sum", F.col("AMT_CREDIT_SUM_DEBT")),
+    ]
+
+
 def bureau_measures() -> dict[str, Column]:
-    return {
-        "bureau_loans": count_rows(),
-        "active_loans": count_true(F.col("CREDIT_ACTIVE") == F.lit(P.ACTIVE)),
-        "avg_credit_amount": F.avg("AMT_CREDIT_SUM"),
-        "max_overdue": F.max("AMT_CREDIT_MAX_OVERDUE"),
-        "avg_days_since_credit": F.avg("DAYS_CREDIT"),
-        "total_debt": F.sum("AMT_CREDIT_SUM_DEBT"),
-    }
+    return measures_from_spec(bureau_spec())
 
 
 def agg_bureau(bureau: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
@@ -100,14 +176,18 @@ def agg_bureau_balance(bureau: DataFrame, bureau_balance: DataFrame, key: str =
     return bureau_balance_from_loan_counts(bureau, bureau_balance_per_loan(bureau_balance), key)
 
 
+def credit_card_spec() -> list[Measure]:
+    return [
+        ("cc_months", "count", None),
+        ("avg_cc_balance", "avg", F.col("AMT_BALANCE")),
+        ("max_limit", "max", F.col("AMT_CREDIT_LIMIT_ACTUAL")),
+        ("avg_utilization", "avg", safe_ratio("AMT_DRAWINGS_CURRENT", "AMT_CREDIT_LIMIT_ACTUAL")),
+        ("avg_payment", "avg", F.col("AMT_PAYMENT_TOTAL_CURRENT")),
+    ]
+
+
 def credit_card_measures() -> dict[str, Column]:
-    return {
-        "cc_months": count_rows(),
-        "avg_cc_balance": F.avg("AMT_BALANCE"),
-        "max_limit": F.max("AMT_CREDIT_LIMIT_ACTUAL"),
-        "avg_utilization": F.avg(safe_ratio("AMT_DRAWINGS_CURRENT", "AMT_CREDIT_LIMIT_ACTUAL")),
-        "avg_payment": F.avg("AMT_PAYMENT_TOTAL_CURRENT"),
-    }
+    return measures_from_spec(credit_card_spec())
 
 
 def agg_credit_card(credit_card_balance: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
@@ -121,14 +201,18 @@ def payment_delay() -> Column:
     return F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
 
 
+def installments_spec() -> list[Measure]:
+    return [
+        ("installments_count", "count", None),
+        ("avg_inst_amount", "avg", F.col("AMT_INSTALMENT")),
+        ("total_paid", "sum", F.col("AMT_PAYMENT")),
+        ("avg_days_late", "avg", payment_delay()),
+        ("late_count", "count_if", payment_delay() > 0),
+    ]
+
+
 def installments_measures() -> dict[str, Column]:
-    return {
-        "installments_count": count_rows(),
-        "avg_inst_amount": F.avg("AMT_INSTALMENT"),
-        "total_paid": F.sum("AMT_PAYMENT"),
-        "avg_days_late": F.avg(payment_delay()),
-        "late_count": count_true(payment_delay() > 0),
-    }
+    return measures_from_spec(installments_spec())
 
 
 def agg_installments(installments_payments: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
@@ -137,12 +221,16 @@ def agg_installments(installments_payments: DataFrame, key: str = P.CLIENT_ID) -
     return entity_aggregate(installments_payments, key, installments_measures())
 
 
+def pos_cash_spec() -> list[Measure]:
+    return [
+        ("pos_months", "count", None),
+        ("pos_overdue_months", "count_if", F.col("SK_DPD") > 0),
+        ("avg_pos_months", "avg", F.col("MONTHS_BALANCE")),
+    ]
+
+
 def pos_cash_measures() -> dict[str, Column]:
-    return {
-        "pos_months": count_rows(),
-        "pos_overdue_months": count_true(F.col("SK_DPD") > 0),
-        "avg_pos_months": F.avg("MONTHS_BALANCE"),
-    }
+    return measures_from_spec(pos_cash_spec())
 
 
 def agg_pos_cash(pos_cash_balance: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
@@ -161,3 +249,13 @@ def history_blocks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "agg_installments": agg_installments(tables[P.INSTALLMENTS]),
         "agg_pos_cash": agg_pos_cash(tables[P.POS_CASH]),
     }
+
+
+# Client-keyed history tables and their measure lists (bureau_balance is keyed by loan).
+CLIENT_BLOCK_SPECS = {
+    P.PREVIOUS: ("agg_previous", previous_spec),
+    P.BUREAU: ("agg_bureau", bureau_spec),
+    P.CREDIT_CARD: ("agg_credit_card", credit_card_spec),
+    P.INSTALLMENTS: ("agg_installments", installments_spec),
+    P.POS_CASH: ("agg_pos_cash", pos_cash_spec),
+}

@@ -90,3 +90,54 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*folders)
+
+
+class SnapshotStore:
+    """Tables that change together, committed together.
+
+    Each change writes new table folders, then one commit file naming the current
+    folder of every table and the batch that produced it. Readers follow the newest
+    commit, so a change that stops before its commit leaves no trace, and a batch
+    whose id is already committed is recognised and skipped: rerunning a batch after
+    a stop never counts it twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def state(self) -> dict:
+        names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
+        if not names:
+            return {"seq": 0, "tables": {}, "batches": []}
+        import json
+
+        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{names[-1]}"))
+
+    def has(self, name: str) -> bool:
+        return name in self.state()["tables"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{self.state()['tables'][name]}")
+
+    def applied(self, batch_id: str) -> bool:
+        return batch_id in self.state()["batches"]
+
+    def write(self, df: DataFrame, name: str) -> str:
+        """Writes a new, not yet committed version of ``name``; returns its folder name."""
+        folder = f"{name}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def commit(self, batch_id: str, written: dict[str, str]) -> None:
+        """Makes the written versions current and records ``batch_id`` as applied."""
+        import json
+
+        state = self.state()
+        state["seq"] += 1
+        state["tables"].update(written)
+        state["batches"].append(batch_id)
+        fs.write_text(self.spark, f"{self._commit_dir()}/c{state['seq']:010d}.json", json.dumps(state))
