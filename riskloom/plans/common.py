@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import presets as P
 from riskloom.session import shared_dir
+from riskloom.sources import fs
 from riskloom.sources.store import TableStore
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables, table_path
+
+
+# Bumped whenever the way derived tables or models are computed changes, so that
+# results stored by an older version are never mistaken for current ones.
+DERIVED_FORMAT = 4
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> TableStore:
     """The table store that holds what the jobs derive from ``source_dir``.
 
-    It lives in the session's shared folder, one sub-folder per source folder, so
-    derived tables of different inputs never mix.
+    It lives in the session's shared folder, one sub-folder per source state: the
+    folder name digests the source path, the size and change time of its raw tables
+    and the derivation format, so derived tables of different or rewritten inputs
+    never mix.
     """
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    parts = [str(DERIVED_FORMAT), source_dir.rstrip("/")]
+    parts += [fs.signature(spark, table_path(source_dir, name)) for name in P.RAW_TABLES]
+    digest = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
     return TableStore(spark, f"{shared_dir(spark)}/riskloom/warehouse/{digest}")
 
 

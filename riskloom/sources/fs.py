@@ -66,3 +66,17 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path (scheme included)."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """Size, file count and latest change time of everything under ``path`` (a cheap
+    fingerprint that changes when the data there is rewritten)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return f"{path}:absent"
+    summary = fs.getContentSummary(p)
+    latest = 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        latest = max(latest, int(files.next().getModificationTime()))
+    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{latest}"
