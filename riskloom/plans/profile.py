@@ -35,8 +35,11 @@ def top_missing(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     return prof.top_k(missing_profile(spark, source_dir), "missing_pct", "column", k)
 
 
-def numeric_describe(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prof.numeric_describe(feature_table(spark, source_dir))
+def numeric_describe(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-column statistics of the feature table, also written as CSV with a header."""
+    stats = prof.numeric_describe(feature_table(spark, source_dir)).checkpoint(eager=True)
+    sinks.small_csv(stats, output_dir or run_dir(spark, "numeric_describe"))
+    return stats
 
 
 def approx_numeric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
