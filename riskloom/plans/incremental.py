@@ -5,20 +5,23 @@ State, committed together per batch in a :class:`SnapshotStore`:
 * ``partial_<table>``: per-client partial aggregates of the five client-keyed
   history tables (counts, sums with their non-null counts, maxima); merging a
   batch adds its partials, so nothing is recomputed from old history rows;
-* ``loan_months``: per-loan month counts of ``bureau_balance`` and ``bureau_links``,
-  the bureau's (client, loan) rows; a client's month features are recomputed from
-  its links whenever one of its loans gets months or it gets a new loan;
+* ``loan_months``: per-loan month counts of ``bureau_balance``; ``links_by_loan``
+  and ``links_by_client``: the bureau's (client, loan) rows, indexed both ways; a
+  client's month features are recomputed from its links whenever one of its loans
+  gets months or it gets a new loan;
 * ``client_bureau_balance``: those month features per client;
-* ``features``: the feature table itself.
+* ``fact`` and ``features``: the application rows and the feature table.
 
-A batch touches only the clients it mentions: their rows of the feature table are
-recomputed and merged by client id, every other row is carried over. A batch id
-that is already committed is skipped, so rerunning a batch changes nothing.
+Every table is stored in hash buckets of its key, and a batch rewrites only the
+buckets holding keys it touches; every other bucket keeps its committed files. The
+bucket count is fixed when the fact is stored, at about ``rows_per_bucket``
+applications per bucket. A batch id that is already committed is skipped, so
+rerunning a batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
@@ -28,65 +31,93 @@ from riskloom.sources.store import SnapshotStore
 
 KEY = P.CLIENT_ID
 LOAN = P.BUREAU_ID
+BUCKET = "_bucket"
+_LOAN_COUNTS = ["loan_months", "loan_closed", "loan_overdue"]
 
 
 def _partial_name(table: str) -> str:
     return f"partial_{table}"
 
 
-def _upsert(current: DataFrame | None, changed: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``changed``, plus ``changed``."""
-    if current is None:
-        return changed
-    return current.join(changed.select(key).distinct(), key, "left_anti").unionByName(changed)
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
-def _merge_partials(current: DataFrame | None, batch_partials: DataFrame, spec, key: str) -> DataFrame:
-    """Adds a batch's partials into the stored ones, for the batch's keys only."""
-    if current is None:
-        return batch_partials.groupBy(key).agg(*feat.merge_columns(spec))
-    touched = batch_partials.select(key).distinct()
-    old = current.join(touched, key, "left_semi")
-    merged = old.unionByName(batch_partials).groupBy(key).agg(*feat.merge_columns(spec))
-    return current.join(touched, key, "left_anti").unionByName(merged)
+def _feature_type(src: str) -> str:
+    return "double" if src.startswith("avg") or src.endswith("ratio") else "bigint"
 
 
 class FeatureTableMaintainer:
     """Maintains the feature table of a fixed application fact under history batches."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = 1_000_000):
         self.spark = spark
         self.store = SnapshotStore(spark, root)
-
-    def _read(self, name: str) -> DataFrame | None:
-        return self.store.read(name) if self.store.has(name) else None
+        self.rows_per_bucket = rows_per_bucket
+
+    @property
+    def buckets(self) -> int:
+        return int(self.store.state().get("settings", {}).get("buckets", 1))
+
+    # --- bucket helpers -----------------------------------------------------------
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, keys: DataFrame, key: str) -> list[int]:
+        """Bucket numbers holding the given keys (at most ``buckets`` small numbers)."""
+        if self.buckets == 1:
+            return [0]
+        return sorted(r[0] for r in keys.select(self._bucket(key).alias(BUCKET)).distinct().collect())
+
+    def _rows_for(self, name: str, keys: DataFrame, key: str, written: dict | None = None) -> DataFrame | None:
+        """Rows of ``name`` (as this batch left it) whose key is in ``keys``, reading
+        only their buckets."""
+        entry = (written or {}).get(name)
+        part = self.store.read_buckets(name, self._buckets_of(keys, key), entry)
+        return None if part is None else part.join(keys.select(key).distinct(), key, "left_semi")
+
+    def _rewrite(self, name: str, changed: DataFrame, key: str, replace: bool = True) -> dict:
+        """New rows for the buckets of ``changed``: the stored rows of those buckets (minus
+        the changed keys when ``replace``) plus ``changed``. Other buckets are kept."""
+        buckets = self._buckets_of(changed, key)
+        current = self.store.read_buckets(name, buckets)
+        if not buckets and current is not None:
+            return self.store.bucket_entry(name)
+        if current is None:
+            rows = changed
+        else:
+            kept = current.join(changed.select(key).distinct(), key, "left_anti") if replace else current
+            rows = kept.unionByName(changed)
+        return self.store.write_buckets(rows.withColumn(BUCKET, self._bucket(key)), name, BUCKET)
+
+    # --- jobs ----------------------------------------------------------------------
 
     def initialize(self, fact: DataFrame, batch_id: str = "init") -> None:
         """Stores the application fact and a feature table with no history yet."""
         if self.store.applied(batch_id):
             return
         base = fact.drop(P.DATASET)
+        buckets = max(1, -(-base.count() // self.rows_per_bucket))
+        self.store.commit(f"{batch_id}-layout", {}, {"buckets": buckets})
         written = {
-            "fact": self.store.write(base, "fact"),
-            "features": self.store.write(self._with_features(base, {}), "features"),
+            "fact": self.store.write_buckets(base.withColumn(BUCKET, self._bucket(KEY)), "fact", BUCKET),
+            "features": self.store.write_buckets(
+                self._with_features(base, {}).withColumn(BUCKET, self._bucket(KEY)), "features", BUCKET
+            ),
         }
         self.store.commit(batch_id, written)
 
     def features(self) -> DataFrame:
         return self.store.read("features")
 
-    def _client_finals(self, partials: dict[str, DataFrame], bb: DataFrame | None, clients: DataFrame | None):
-        finals = {}
-        for table, (_, spec_fn) in feat.CLIENT_BLOCK_SPECS.items():
-            part = partials.get(table)
-            if part is None:
-                continue
-            if clients is not None:
-                part = part.join(clients, KEY, "left_semi")
-            finals[table] = part.select(KEY, *feat.final_columns(spec_fn()))
-        if bb is not None:
-            finals[P.BUREAU_BALANCE] = bb if clients is None else bb.join(clients, KEY, "left_semi")
-        return finals
+    def _merge_partials(self, name: str, batch_partials: DataFrame, merge_cols: list[Column], key: str) -> dict:
+        old = self._rows_for(name, batch_partials, key)
+        both = batch_partials if old is None else old.unionByName(batch_partials)
+        return self._rewrite(name, both.groupBy(key).agg(*merge_cols), key)
 
     def _with_features(self, base: DataFrame, finals: dict[str, DataFrame]) -> DataFrame:
         out = base
@@ -107,89 +138,68 @@ class FeatureTableMaintainer:
         the batch was already applied."""
         if self.store.applied(batch_id):
             return False
-        written: dict[str, str] = {}
-        partials = {t: self._read(_partial_name(t)) for t in feat.CLIENT_BLOCK_SPECS}
-        touched = []
+        written: dict[str, dict] = {}
+        touched: list[DataFrame] = []
+
         for table, rows in batch.items():
             if table not in feat.CLIENT_BLOCK_SPECS:
                 continue
             spec = feat.CLIENT_BLOCK_SPECS[table][1]()
-            batch_partials = rows.groupBy(KEY).agg(*feat.partial_columns(spec))
-            merged = _merge_partials(partials[table], batch_partials, spec, KEY)
-            written[_partial_name(table)] = self.store.write(merged, _partial_name(table))
+            partials = rows.groupBy(KEY).agg(*feat.partial_columns(spec))
+            written[_partial_name(table)] = self._merge_partials(
+                _partial_name(table), partials, feat.merge_columns(spec), KEY
+            )
             touched.append(rows.select(KEY))
 
-        links, loans, bb = self._read("bureau_links"), self._read("loan_months"), self._read("client_bureau_balance")
         new_links = batch[P.BUREAU].select(KEY, LOAN) if P.BUREAU in batch else None
         new_months = feat.bureau_balance_per_loan(batch[P.BUREAU_BALANCE]) if P.BUREAU_BALANCE in batch else None
         if new_links is not None or new_months is not None:
-            all_links = links if new_links is None else (new_links if links is None else links.unionByName(new_links))
-            all_loans = loans if new_months is None else _merge_loan_counts(loans, new_months)
-            affected = []
-            if new_links is not None:
-                affected.append(new_links.select(KEY))
-            if new_months is not None and all_links is not None:
-                affected.append(all_links.join(new_months.select(LOAN), LOAN, "left_semi").select(KEY))
-            if all_links is not None and all_loans is not None and affected:
-                clients = _union(affected).distinct()
-                recomputed = feat.bureau_balance_from_loan_counts(
-                    all_links.join(clients, KEY, "left_semi"), all_loans, KEY, LOAN
-                )
-                bb = _upsert(bb, recomputed, KEY)
-                written["client_bureau_balance"] = self.store.write(bb, "client_bureau_balance")
-                touched.append(clients)
-            if new_links is not None:
-                written["bureau_links"] = self.store.write(all_links, "bureau_links")
-            if new_months is not None:
-                written["loan_months"] = self.store.write(all_loans, "loan_months")
+            written.update(self._refresh_bureau_balance(new_links, new_months, touched))
 
         if touched:
-            clients = _union(touched).distinct()
-            fresh = {
-                t: self.store.spark.read.parquet(f"{self.store.root}/{written[_partial_name(t)]}")
-                if _partial_name(t) in written
-                else partials[t]
-                for t in feat.CLIENT_BLOCK_SPECS
-            }
-            fresh = {t: v for t, v in fresh.items() if v is not None}
-            bb_now = (
-                self.store.spark.read.parquet(f"{self.store.root}/{written['client_bureau_balance']}")
-                if "client_bureau_balance" in written
-                else bb
-            )
-            finals = self._client_finals(fresh, bb_now, clients)
-            base = self.store.read("fact").join(clients, KEY, "left_semi")
-            rows = self._with_features(base, finals)
-            current = self.store.read("features")
-            updated = current.join(clients, KEY, "left_anti").unionByName(rows)
-            written["features"] = self.store.write(updated, "features")
+            self._refresh_features(_union(touched).distinct(), written)
         self.store.commit(batch_id, written)
         return True
 
-
-_LOAN_COUNTS = ["loan_months", "loan_closed", "loan_overdue"]
-
-
-def _merge_loan_counts(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Adds per-loan month counts of a batch into the stored ones (batch loans only)."""
-    if current is None:
-        return new
-    touched = new.select(LOAN).distinct()
-    merged = (
-        current.join(touched, LOAN, "left_semi")
-        .unionByName(new)
-        .groupBy(LOAN)
-        .agg(*[F.sum(c).alias(c) for c in _LOAN_COUNTS])
-    )
-    return current.join(touched, LOAN, "left_anti").unionByName(merged)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _feature_type(src: str) -> str:
-    return "double" if src.startswith("avg") or src.endswith("ratio") else "bigint"
+    def _refresh_bureau_balance(self, new_links, new_months, touched: list[DataFrame]) -> dict:
+        written = {}
+        if new_links is not None:
+            written["links_by_loan"] = self._rewrite("links_by_loan", new_links, LOAN, replace=False)
+            written["links_by_client"] = self._rewrite("links_by_client", new_links, KEY, replace=False)
+        if new_months is not None:
+            old = self._rows_for("loan_months", new_months, LOAN)
+            both = new_months if old is None else old.unionByName(new_months)
+            merged = both.groupBy(LOAN).agg(*[F.sum(c).alias(c) for c in _LOAN_COUNTS])
+            written["loan_months"] = self._rewrite("loan_months", merged, LOAN)
+
+        if not (self.store.has("links_by_loan") or "links_by_loan" in written):
+            return written
+        if not (self.store.has("loan_months") or "loan_months" in written):
+            return written
+        affected = []
+        if new_links is not None:
+            affected.append(new_links.select(KEY))
+        if new_months is not None:
+            month_loans = new_months.select(LOAN).distinct()
+            affected.append(self._rows_for("links_by_loan", month_loans, LOAN, written).select(KEY))
+        clients = _union(affected).distinct()
+        # Only the buckets of the affected clients (and of their loans) are read.
+        their_links = self._rows_for("links_by_client", clients, KEY, written)
+        their_loans = self._rows_for("loan_months", their_links.select(LOAN).distinct(), LOAN, written)
+        recomputed = feat.bureau_balance_from_loan_counts(their_links, their_loans, KEY, LOAN)
+        written["client_bureau_balance"] = self._rewrite("client_bureau_balance", recomputed, KEY)
+        touched.append(clients)
+        return written
+
+    def _refresh_features(self, clients: DataFrame, written: dict) -> None:
+        finals = {}
+        for table, (_, spec_fn) in feat.CLIENT_BLOCK_SPECS.items():
+            part = self._rows_for(_partial_name(table), clients, KEY, written)
+            if part is not None:
+                finals[table] = part.select(KEY, *feat.final_columns(spec_fn()))
+        bb = self._rows_for("client_bureau_balance", clients, KEY, written)
+        if bb is not None:
+            finals[P.BUREAU_BALANCE] = bb
+        base = self._rows_for("fact", clients, KEY)
+        rows = self._with_features(base, finals)
+        written["features"] = self._rewrite("features", rows, KEY)

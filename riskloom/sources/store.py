@@ -11,6 +11,7 @@ after its data, so loading the same batch twice stores it once.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -113,15 +114,57 @@ class SnapshotStore:
         names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
         if not names:
             return {"seq": 0, "tables": {}, "batches": []}
-        import json
-
         return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{names[-1]}"))
 
     def has(self, name: str) -> bool:
         return name in self.state()["tables"]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{self.state()['tables'][name]}")
+        entry = self.state()["tables"][name]
+        if isinstance(entry, dict):
+            return self._read_entry(entry, list(entry["buckets"]))
+        return self.spark.read.parquet(f"{self.root}/{entry}")
+
+    # --- bucketed tables: rows spread over hash buckets of a key ---------------------
+    # A bucketed table's entry is {"schema": <json>, "buckets": {bucket: folder}}.
+
+    def bucket_entry(self, name: str) -> dict | None:
+        entry = self.state()["tables"].get(name)
+        return entry if isinstance(entry, dict) else None
+
+    def _read_entry(self, entry: dict, buckets: list[str]) -> DataFrame:
+        from pyspark.sql.types import StructType
+
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        folders = [entry["buckets"][b] for b in buckets if b in entry["buckets"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def read_buckets(self, name: str, buckets: list[int], entry: dict | None = None) -> DataFrame | None:
+        """Rows of the given buckets only (None when the table is not stored yet).
+        ``entry`` reads a version written but not yet committed."""
+        entry = entry or self.bucket_entry(name)
+        if entry is None:
+            return None
+        return self._read_entry(entry, [str(b) for b in buckets])
+
+    def read_entry(self, entry: dict) -> DataFrame:
+        return self._read_entry(entry, list(entry["buckets"]))
+
+    def write_buckets(self, df: DataFrame, name: str, bucket_col: str) -> dict:
+        """Writes ``df`` (carrying its bucket number in ``bucket_col``) as a new version
+        of the buckets it holds; the other buckets keep their current folders.
+        Returns the table's new entry, to be committed."""
+        folder = f"{name}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(bucket_col).parquet(f"{self.root}/{folder}")
+        entry = self.bucket_entry(name) or {"schema": df.drop(bucket_col).schema.json(), "buckets": {}}
+        mapping = dict(entry["buckets"])
+        prefix = f"{bucket_col}="
+        for sub in fs.list_names(self.spark, f"{self.root}/{folder}"):
+            if sub.startswith(prefix):
+                mapping[sub[len(prefix):]] = f"{folder}/{sub}"
+        return {"schema": entry["schema"], "buckets": mapping}
 
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.state()["batches"]
@@ -132,12 +175,12 @@ class SnapshotStore:
         df.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def commit(self, batch_id: str, written: dict[str, str]) -> None:
-        """Makes the written versions current and records ``batch_id`` as applied."""
-        import json
-
+    def commit(self, batch_id: str, written: dict, settings: dict | None = None) -> None:
+        """Makes the written versions current and records ``batch_id`` as applied;
+        ``settings`` are stored alongside (for instance a table layout)."""
         state = self.state()
         state["seq"] += 1
         state["tables"].update(written)
+        state.setdefault("settings", {}).update(settings or {})
         state["batches"].append(batch_id)
         fs.write_text(self.spark, f"{self._commit_dir()}/c{state['seq']:010d}.json", json.dumps(state))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
@@ -26,9 +27,10 @@ def _halves(df):
     return df.where(h == 0), df.where(h == 1)
 
 
-def test_refresh_equals_batch_build_and_rerun_changes_nothing(spark, scratch):
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1])
+def test_refresh_equals_batch_build_and_rerun_changes_nothing(spark, scratch, rows_per_bucket):
     t = cases.warehouse(spark)
-    m = FeatureTableMaintainer(spark, scratch)
+    m = FeatureTableMaintainer(spark, scratch, rows_per_bucket=rows_per_bucket)
     m.initialize(assemble.fact_application(t[P.APPLICATION_TRAIN], t[P.APPLICATION_TEST]))
     # Months arrive before their loans here, so the bridge must catch up later.
     m.refresh("months", {P.BUREAU_BALANCE: t[P.BUREAU_BALANCE]})
@@ -39,6 +41,7 @@ def test_refresh_equals_batch_build_and_rerun_changes_nothing(spark, scratch):
     assert not m.refresh("late", late)
     assert rows_match(m.features().select(*SUMMARY).collect(), _batch_build(t).collect())
     assert m.features().count() == 4
+    assert m.buckets == (4 if rows_per_bucket == 1 else 1)
 
 
 def _drop_files(df, folder):
