@@ -32,11 +32,16 @@ def stream_history_into_features(
     folders: dict[str, str],
     schemas: dict[str, StructType],
     checkpoint_root: str,
+    files_per_batch: int = 16,
 ) -> DataFrame:
-    """Drains every history stream (table name -> watched folder) into the feature table."""
+    """Drains every history stream (table name -> watched folder) into the feature table.
+
+    Each micro-batch costs a fixed number of bucket rewrites, so micro-batches take
+    up to ``files_per_batch`` files at a time.
+    """
     for table, folder in folders.items():
         query = (
-            file_stream(spark, folder, schemas[table])
+            file_stream(spark, folder, schemas[table], files_per_batch)
             .writeStream.foreachBatch(_refresh_with(maintainer, table))
             .option("checkpointLocation", f"{checkpoint_root}/{table}")
             .trigger(availableNow=True)
