@@ -172,6 +172,10 @@ def _gram_schema() -> StructType:
             StructField("sxx", DoubleType(), False),
             StructField("syy", DoubleType(), False),
             StructField("sxy", DoubleType(), False),
+            StructField("minx", DoubleType(), True),
+            StructField("maxx", DoubleType(), True),
+            StructField("miny", DoubleType(), True),
+            StructField("maxy", DoubleType(), True),
         ]
     )
 
@@ -194,15 +198,35 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     def gram(batches):
         acc = None
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float, na_value=np.nan) - centre
-            m = (~np.isnan(x)).astype(float)
-            x = np.nan_to_num(x)
-            block = (m.T @ m, x.T @ m, m.T @ x, (x * x).T @ m, m.T @ (x * x), x.T @ x)
-            acc = block if acc is None else tuple(a + b for a, b in zip(acc, block))
+            raw = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(raw)
+            m = present.astype(float)
+            x = np.nan_to_num(raw - centre)
+            # lo[i, j] / hi[i, j]: extremes of column i over rows where i and j are present,
+            # so that a side without variation on a pair's rows is detected exactly.
+            lo = np.full((k, k), np.inf)
+            hi = np.full((k, k), -np.inf)
+            for j in range(k):
+                both = present & present[:, [j]]
+                if both.any():
+                    lo[:, j] = np.where(both, raw, np.inf).min(axis=0)
+                    hi[:, j] = np.where(both, raw, -np.inf).max(axis=0)
+            block = (m.T @ m, x.T @ m, m.T @ x, (x * x).T @ m, m.T @ (x * x), x.T @ x, lo, hi)
+            if acc is None:
+                acc = block
+            else:
+                acc = tuple(a + b for a, b in zip(acc[:6], block[:6])) + (
+                    np.minimum(acc[6], lo),
+                    np.maximum(acc[7], hi),
+                )
         if acc is None:
             return
-        n, sx, sy, sxx, syy, sxy = acc
+        n, sx, sy, sxx, syy, sxy, lo, hi = acc
         ii, jj = np.triu_indices(k)
+
+        def finite(v):
+            return np.where(np.isfinite(v), v, np.nan)
+
         yield pd.DataFrame(
             {
                 "i": ii.astype("int64"),
@@ -213,16 +237,25 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
                 "sxx": sxx[ii, jj],
                 "syy": syy[ii, jj],
                 "sxy": sxy[ii, jj],
+                "minx": finite(lo[ii, jj]),
+                "maxx": finite(hi[ii, jj]),
+                "miny": finite(lo[jj, ii]),
+                "maxy": finite(hi[jj, ii]),
             }
         )
 
     sums = data.mapInPandas(gram, _gram_schema()).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]
+        *[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
+        F.min("minx").alias("minx"),
+        F.max("maxx").alias("maxx"),
+        F.min("miny").alias("miny"),
+        F.max("maxy").alias("maxy"),
     )
     vxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     vyy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     vxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
-    corr = F.when((F.col("n") >= 2) & (vxx > 0) & (vyy > 0), vxy / F.sqrt(vxx * vyy))
+    varies = (F.col("minx") < F.col("maxx")) & (F.col("miny") < F.col("maxy"))
+    corr = F.when((F.col("n") >= 2) & varies & (vxx > 0) & (vyy > 0), vxy / F.sqrt(vxx * vyy))
     names = df.sparkSession.createDataFrame(
         [(a, b, columns[a], columns[b]) for a in range(k) for b in range(a, k)], "i long, j long, a string, b string"
     )

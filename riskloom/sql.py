@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-_FRAGMENTS = ("client_history_blocks", "feature_table", "numeric_long", "label_pairs")
+_FRAGMENTS = ("client_history_blocks", "feature_table", "numeric_long", "numeric_long_rows", "label_pairs")
 
 
 def reference_sql(name: str) -> str:

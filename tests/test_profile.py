@@ -93,3 +93,12 @@ def test_top_k_ties_by_name(spark):
     assert got == [(1, "c"), (2, "a"), (3, "b")]
     ext = {r["kind"]: r["column"] for r in profile.correlation_extremes(df).collect()}
     assert ext == {"positive": "c", "negative": "a"}
+
+
+def test_correlation_null_when_a_side_is_constant_on_the_shared_rows(spark):
+    # b is present only on rows where a is constant, so the pair (a, b) has no variation in a.
+    rows = [(1.0, 5.0), (1.0, 6.0), (1.0, 9.0), (2.0, None), (3.0, None), (0.1, None)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    got = {(r["a"], r["b"]): r["corr"] for r in profile.correlation_matrix(df).collect()}
+    assert got[("a", "b")] is None
+    assert close(got[("a", "a")], 1.0) and close(got[("b", "b")], 1.0)
