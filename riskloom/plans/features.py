@@ -4,6 +4,7 @@ and the stored feature table."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,12 @@ def build_feature_table(spark: SparkSession, source_dir: str, store: TableStore)
     """
     tables = raw_tables(spark, source_dir, P.DATA_TABLES)
     fact = assemble.fact_application(tables[P.APPLICATION_TRAIN], tables[P.APPLICATION_TEST])
-    stored = {name: store.replace(block, name) for name, block in features.history_blocks(tables).items()}
+    blocks = features.history_blocks(tables)
+    # The six blocks are independent jobs; submitting them together lets the
+    # scheduler overlap them instead of leaving executors idle between jobs.
+    with ThreadPoolExecutor(max_workers=len(blocks)) as pool:
+        futures = {name: pool.submit(store.replace, block, name) for name, block in blocks.items()}
+        stored = {name: f.result() for name, f in futures.items()}
     master = store.replace(assemble.master_features(fact, stored), "master_features")
     log.info("master_features rows: %d", master.count())
     return master
