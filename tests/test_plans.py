@@ -38,3 +38,19 @@ def test_order_statistics_avoid_single_partition(spark, data_dir):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "BatchEvalPython" not in plan
+
+
+def test_star_join_reuses_the_block_partitioning(spark, data_dir):
+    from riskloom.plans import features as jobs
+
+    src = os.path.join(data_dir, "sf0.001")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the plan large inputs get
+    try:
+        plan = _plan(jobs.client_features_all(spark, src))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # One shuffle for the applications, one per history block, two for the bureau bridge:
+    # the six joins add none of their own.
+    assert plan.count("Exchange hashpartitioning") == 9
+    assert plan.count("SortMergeJoin") == 7
