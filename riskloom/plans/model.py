@@ -4,6 +4,8 @@ evaluation, importance, the model round trip and batch scoring."""
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -68,9 +70,6 @@ def _latest_bundle(spark: SparkSession, root: str) -> str | None:
 def train_model(spark: SparkSession, source_dir: str) -> ModelBundle:
     """Trains the default model on the labelled feature rows and stores it with its
     reports (classification report on the holdout and feature importances)."""
-    import time
-    import uuid
-
     bundle_dir = f"{model_dir(spark, source_dir)}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:6]}"
     result = train_with_early_stopping(spark, holdout_split(spark, source_dir), bundle_dir)
     log.info("kept round %d of %d, holdout AUC %.5f", result.best_round, result.last_round, result.valid_auc)
