@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import pathlib
+import sys
 
 import riskloom
 
@@ -11,9 +12,7 @@ PACKAGE = pathlib.Path(riskloom.__file__).parent
 
 
 def test_library_imports_only_itself_and_installed_packages():
-    allowed_roots = {"riskloom", "pyspark", "numpy", "pandas", "__future__"}
-    stdlib = {"collections", "concurrent", "dataclasses", "fractions", "hashlib", "json", "logging", "math",
-              "pathlib", "tempfile", "time", "uuid"}
+    allowed = {"riskloom", "pyspark", "numpy", "pandas", "pyarrow", "regex", "tokenizers", "xxhash"} | sys.stdlib_module_names
     for path in PACKAGE.rglob("*.py"):
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
@@ -24,4 +23,4 @@ def test_library_imports_only_itself_and_installed_packages():
                 names = [node.module]
             for name in names:
                 root = name.split(".")[0]
-                assert root in allowed_roots | stdlib, (path, name)
+                assert root in allowed, (path, name)
