@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from riskloom.session import run_dir
 
 SLICE_BYTES = 8_000_000
+SUM_TASKS = 16
 
 
 def stored(rows: DataFrame, job: str) -> DataFrame:
@@ -50,3 +53,26 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = S
             held += int(size)
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
+
+
+def combined(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], add: np.ufunc = np.add) -> np.ndarray | None:
+    """Adds up arrays of one fixed shape that ``measure`` makes from the batches of each task.
+
+    A few tasks add up those of all others, so the driver gets SUM_TASKS arrays at most.
+    Without any array the result is None."""
+
+    def packed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for array in arrays:
+            total = array if total is None else add(total, array)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"kind": [total.dtype.str], "data": pa.array([total.tobytes()], pa.binary())})
+
+    def unpacked(kinds: list[str], data: list[bytes]) -> Iterator[np.ndarray]:
+        return map(np.frombuffer, data, kinds)
+
+    parts = rows.mapInArrow(lambda batches: packed(measure(batches)), "kind string, data binary").repartition(SUM_TASKS)
+    sums = parts.mapInArrow(lambda batches: packed(a for b in batches for a in unpacked(b["kind"].to_pylist(), b["data"].to_pylist())), "kind string, data binary")
+    found = sums.collect()
+    return reduce(add, unpacked([r.kind for r in found], [bytes(r.data) for r in found])) if found else None

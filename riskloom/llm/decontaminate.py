@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_slices
+from riskloom.llm.common import combined, stored, text_slices
 from riskloom.llm.words import split_words
 
 #: Masks over neighbouring words: 1 counts, 0 is ignored. Together they meet every run of
@@ -24,8 +24,10 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word without case and marks, and the text it stands in."""
     words = split_words(texts)
     words.distinct = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\p{L}\p{N}]+", "")
-    named = pc.greater(pc.binary_length(words.distinct), 0).to_numpy(zero_copy_only=False)[words.codes]
-    return words.hashes()[words.codes[named]], words.rows[named]
+    named = pc.greater(pc.binary_length(words.distinct), 0).to_numpy(zero_copy_only=False)
+    places, kept = np.cumsum(named) - 1, named[words.codes]
+    words.distinct = words.distinct.filter(pa.array(named))
+    return words.hashes()[places[words.codes[kept]]], words.rows[kept]
 
 
 def _seeds(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,15 +103,15 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str, text: str, item_ke
     tests = items.where(F.col(item_key).isNotNull()).select(F.col(item_key).alias("key"), F.col(item_text).alias("text"))
     tests = stored(tests.mapInArrow(lambda b: _seeded(b, None), f"key {kinds['item']}, {fields}"), "benchmark-seeds")
 
-    def filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         present = np.zeros(FILTER_BITS, bool)
         for batch in batches:
             for places in _filter_places(batch.column("seeds").flatten().to_numpy().view(np.uint64)):
                 present[places] = True
-        yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(present).tobytes()], pa.binary())})
+        yield np.packbits(present)
 
-    parts = tests.select("seeds").mapInArrow(filter_bits, "bits binary").rdd.map(lambda r: np.frombuffer(r.bits, np.uint8))
-    present = spark.sparkContext.broadcast(parts.treeReduce(np.bitwise_or) if not tests.isEmpty() else np.zeros(FILTER_BITS // 8, np.uint8))
+    bits = combined(tests.select("seeds"), filter_bits, np.bitwise_or)
+    present = spark.sparkContext.broadcast(np.zeros(FILTER_BITS // 8, np.uint8) if bits is None else bits)
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     hits = stored(rows.mapInArrow(lambda b: _seeded(b, np.unpackbits(present.value).astype(bool)), f"key {kinds['key']}, {fields}"), "seed-hits")

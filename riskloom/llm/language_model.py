@@ -17,7 +17,7 @@ stored, also after an executor is lost.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_slices
+from riskloom.llm.common import combined, stored, text_slices
 from riskloom.llm.words import split_words
 
 CONTEXTS = 1 << 16
@@ -34,7 +34,7 @@ END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for the
 SWEEPS, BURN_IN, SEED = 3, 1, 11
 STRENGTH = 1.0
 EXACT = 24  # customers of one cell that are seated in a single exact draw
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
 CELLS = "words binary, spans binary, contexts binary, counts binary"
 
 
@@ -79,6 +79,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[i
         yield first + number, batch, _chunk(batch.column("text"), training, buckets)
 
 
+def _row(**values) -> pa.RecordBatch:
+    """A batch of one row; NumPy arrays become their bytes."""
+    return pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.binary()) if isinstance(v, np.ndarray) else v if isinstance(v, pa.Array) else [v] for k, v in values.items()})
+
+
 @dataclass
 class Bucket:
     """All cells of a bucket's words, from the messages of every chunk."""
@@ -98,8 +103,9 @@ class Bucket:
         owners = [np.repeat(np.searchsorted(known, w), np.frombuffer(m["spans"], np.uint32)) for w, m in zip(words, messages)]
         contexts = np.concatenate([np.frombuffer(m["contexts"], np.uint16) for m in messages])
         keys, places = np.unique(np.concatenate(owners) * CONTEXTS + contexts, return_inverse=True)
-        counts = np.concatenate([np.frombuffer(m["counts"], np.uint32) for m in messages])
-        return Bucket(messages, known, keys // CONTEXTS, keys % CONTEXTS, np.bincount(places, weights=counts), places)
+        del owners, contexts
+        counts = np.bincount(places, weights=np.concatenate([np.frombuffer(m["counts"], np.uint32) for m in messages]))
+        return Bucket(messages, known, (keys // CONTEXTS).astype(np.int32), (keys % CONTEXTS).astype(np.int32), counts, places.astype(np.int32))
 
     def per_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.word, weights=values, minlength=len(self.words))
@@ -175,16 +181,15 @@ def _replay(number: int, bucket: Bucket, history: list[Totals]) -> Iterator[tupl
         yield tables, at_root, root_tables
 
 
-def _summed(buckets: DataFrame, measure) -> np.ndarray:
-    """Adds up a fixed-size array over all buckets, in a tree of tasks."""
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Bucket]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            yield row["bucket"], Bucket.merge(row["messages"])
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield pa.RecordBatch.from_pydict({"sums": pa.array([measure(row["bucket"], Bucket.merge(row["messages"])).tobytes()], pa.binary())})
 
-    return buckets.mapInArrow(measured, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums)).treeReduce(np.add)
+def _summed(buckets: DataFrame, measure: Callable[[int, Bucket], np.ndarray]) -> np.ndarray:
+    return combined(buckets, lambda batches: (measure(number, bucket) for number, bucket in _merged(batches)))
 
 
 def _by_context(bucket: Bucket, values: np.ndarray) -> np.ndarray:
@@ -223,7 +228,7 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
     files do; a difference is found and raised."""
     flag = F.coalesce(F.col(training), F.lit(False)).alias("training")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), flag)
-    n = max(1, rows.rdd.getNumPartitions())
+    n = 16 * max(1, rows.rdd.getNumPartitions())  # buckets follow the size of the input
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, chunk in _chunks(batches, n):
@@ -231,11 +236,9 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
             cells = np.concatenate([[0], np.cumsum(chunk.spans, dtype=np.int64)])[cuts]
             for b in np.flatnonzero(np.diff(cuts)):
                 w, c = slice(cuts[b], cuts[b + 1]), slice(cells[b], cells[b + 1])
-                arrays = (chunk.words[w], chunk.spans[w], chunk.contexts[c], chunk.counts[c])
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([number]), pa.array([chunk.stamp()], pa.int64()), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
-                                                 names=["bucket", "chunk", "stamp", "words", "spans", "contexts", "counts"])
+                yield _row(bucket=int(b), chunk=number, stamp=chunk.stamp(), words=chunk.words[w], spans=chunk.spans[w], contexts=chunk.contexts[c], counts=chunk.counts[c])
 
-    messages = rows.mapInArrow(tell, f"bucket int, chunk long, stamp long, {CELLS}")
+    messages = rows.mapInArrow(tell, f"bucket long, chunk long, stamp long, {CELLS}")
     message = F.struct("chunk", "stamp", "words", "spans", "contexts", "counts")
     buckets = stored(messages.groupBy("bucket").agg(F.collect_list(message).alias("messages")), "word-buckets")
     if buckets.isEmpty():
@@ -252,34 +255,28 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
         history.append(Totals(totals.customers, sums[:-1], sums[-1], totals.words, totals.discount, totals.root_discount))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                bucket = Bucket.merge(row["messages"])
-                likely = np.zeros(len(bucket.count))
-                for sweep, (tables, at_root, root_tables) in enumerate(_replay(row["bucket"], bucket, history[:-1])):
-                    if sweep >= BURN_IN:
-                        after = history[sweep + 1]
-                        likely += after.predict(bucket.count, tables, bucket.context, after.root(at_root, root_tables)[bucket.word])
-                scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[bucket.places]
-                counts = bucket.per_word(bucket.count).astype(np.int64)
-                start = 0
-                for m in bucket.messages:
-                    stop = start + len(m["contexts"]) // 2
-                    seen = counts[np.searchsorted(bucket.words, np.frombuffer(m["words"], np.uint64))]
-                    yield pa.RecordBatch.from_arrays([pa.array([m["chunk"]]), pa.array([m["stamp"]]), pa.array([row["bucket"]], pa.int32()), pa.array([scores[start:stop].tobytes()], pa.binary()), pa.array([seen.tobytes()], pa.binary())],
-                                                     names=["chunk", "stamp", "bucket", "scores", "seen"])
-                    start = stop
-
-    answers = buckets.mapInArrow(answer, "chunk long, stamp long, bucket int, scores binary, seen binary")
+        for number, bucket in _merged(batches):
+            likely = np.zeros(len(bucket.count))
+            for sweep, (tables, at_root, root_tables) in enumerate(_replay(number, bucket, history[:-1])):
+                if sweep >= BURN_IN:
+                    after = history[sweep + 1]
+                    likely += after.predict(bucket.count, tables, bucket.context, after.root(at_root, root_tables)[bucket.word])
+            scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[bucket.places]
+            counts = bucket.per_word(bucket.count).astype(np.int64)
+            start = 0
+            for m in bucket.messages:
+                stop = start + len(m["contexts"]) // 2
+                seen = counts[np.searchsorted(bucket.words, np.frombuffer(m["words"], np.uint64))]
+                yield _row(chunk=m["chunk"], stamp=m["stamp"], bucket=number, scores=scores[start:stop], seen=seen)
+                start = stop
+
+    answers = buckets.mapInArrow(answer, "chunk long, stamp long, bucket long, scores binary, seen binary")
     kind = rows.schema["key"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch, chunk in _chunks(batches, n):
             keys = pa.ListArray.from_arrays([0, batch.num_rows], batch.column("key"))
-            arrays = (chunk.spans, chunk.tokens, chunk.sizes.astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.stamp()], pa.int64()), keys, *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
-                                             names=["chunk", "stamp", "keys", "spans", "tokens", "sizes"])
+            yield _row(chunk=number, stamp=chunk.stamp(), keys=keys, spans=chunk.spans, tokens=chunk.tokens, sizes=chunk.sizes)
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         own = left.to_pylist()[0]

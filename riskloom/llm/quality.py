@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_slices
+from riskloom.llm.common import combined, stored, text_slices
 from riskloom.llm.words import split_words
 
 STATISTICS = (
@@ -112,17 +112,16 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     folded = labelled.withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).cast("int"))
     size = FEATURES + 1
 
-    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         sums = np.zeros((FOLDS, size, size + 1))
         for batch in batches:
             x, y, fold = model.features(_values(batch)), batch.column("label").to_numpy(), batch.column("fold").to_numpy()
             for f in range(FOLDS):
                 own = x[fold == f]
                 sums[f] += own.T @ np.column_stack([own, y[fold == f]])
-        yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
+        yield sums
 
-    parts = folded.mapInArrow(equations, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums))
-    sums = parts.treeReduce(np.add).reshape(FOLDS, size, size + 1)
+    sums = combined(folded, equations).reshape(FOLDS, size, size + 1)
     whole = sums.sum(axis=0)
     others = [_solve((whole - s)[:, :-1], (whole - s)[:, -1]) for s in sums]
     model.weights = _solve(whole[:, :-1], whole[:, -1])
