@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +58,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = S
 def combined(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], add: np.ufunc = np.add) -> np.ndarray | None:
     """Adds up arrays of one fixed shape that ``measure`` makes from the batches of each task.
 
-    A few tasks add up those of all others, so the driver gets SUM_TASKS arrays at most.
-    Without any array the result is None."""
+    SUM_TASKS tasks add up those of all others, and one task theirs, so that the driver
+    gets a single array. Without any array the result is None."""
 
     def packed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -69,10 +68,14 @@ def combined(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iter
         if total is not None:
             yield pa.RecordBatch.from_pydict({"kind": [total.dtype.str], "data": pa.array([total.tobytes()], pa.binary())})
 
-    def unpacked(kinds: list[str], data: list[bytes]) -> Iterator[np.ndarray]:
-        return map(np.frombuffer, data, kinds)
-
-    parts = rows.mapInArrow(lambda batches: packed(measure(batches)), "kind string, data binary").repartition(SUM_TASKS)
-    sums = parts.mapInArrow(lambda batches: packed(a for b in batches for a in unpacked(b["kind"].to_pylist(), b["data"].to_pylist())), "kind string, data binary")
-    found = sums.collect()
-    return reduce(add, unpacked([r.kind for r in found], [bytes(r.data) for r in found])) if found else None
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield np.frombuffer(row["data"], row["kind"])
+
+    fields = "kind string, data binary"
+    sums = rows.mapInArrow(lambda batches: packed(measure(batches)), fields)
+    for tasks in (SUM_TASKS, 1):
+        sums = sums.repartition(tasks).mapInArrow(lambda batches: packed(unpacked(batches)), fields)
+    found = sums.first()
+    return np.frombuffer(found.data, found.kind) if found else None
