@@ -9,7 +9,7 @@ are compared exactly (case and spaces matter).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
@@ -259,3 +259,17 @@ CLIENT_BLOCK_SPECS = {
     P.INSTALLMENTS: ("agg_installments", installments_spec),
     P.POS_CASH: ("agg_pos_cash", pos_cash_spec),
 }
+
+
+def roll_rates(months: DataFrame) -> DataFrame:
+    """How bureau loans move between monthly statuses: (from_status, to_status, transitions, share).
+
+    A transition joins a loan's month with its next month, if both are known; repeated
+    rows count once, a month with several statuses counts with each, and a missing status
+    is one of its own. ``share`` is relative to all transitions that leave the status."""
+    known = months.select(P.BUREAU_ID, "MONTHS_BALANCE", "STATUS").distinct()
+    later = known.select(P.BUREAU_ID, (F.col("MONTHS_BALANCE") - 1).alias("MONTHS_BALANCE"), F.col("STATUS").alias("to_status"))
+    moves = known.withColumnRenamed("STATUS", "from_status").join(later, [P.BUREAU_ID, "MONTHS_BALANCE"])
+    counts = moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
+    return counts.withColumn("share", F.col("transitions") / leaving)

@@ -112,6 +112,11 @@ def agg_pos_cash(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.agg_pos_cash(raw_table(spark, source_dir, P.POS_CASH))
 
 
+def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of bureau loans that roll from one monthly status into another."""
+    return features.roll_rates(raw_table(spark, source_dir, P.BUREAU_BALANCE))
+
+
 def client_features_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All thirty-one history features per application row, without zero filling."""
     tables = raw_tables(spark, source_dir, P.DATA_TABLES)

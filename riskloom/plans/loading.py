@@ -40,9 +40,10 @@ def load_warehouse(spark: SparkSession, manifest: dict[str, str], store: TableSt
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
 
-def read_declared(spark: SparkSession, path: str, schema, store: TableStore, name: str) -> DataFrame:
-    """Reads CSV text with a declared schema and stores it as a columnar table."""
-    return store.replace(csv.read_csv(spark, path, schema), name)
+def read_declared(spark: SparkSession, path: str, schema, store: TableStore, name: str, multi_line: bool = False) -> DataFrame:
+    """Reads CSV text with a declared schema and stores it as a columnar table;
+    ``multi_line`` allows line breaks inside quoted fields."""
+    return store.replace(csv.read_csv(spark, path, schema, multi_line), name)
 
 
 def read_dropping_malformed(spark: SparkSession, path: str, schema, store: TableStore, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ than the local disk of the Spark driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +33,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file, creating parent folders; fails if it already exists."""
+    """Writes a small text file, creating parent folders; fails if it already exists.
+
+    The text goes to a file with another name first and is then renamed, so a stop
+    in between never leaves a file that is empty or cut short."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
+    _, unfinished = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    if fs.exists(p):
+        raise FileExistsError(path)
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

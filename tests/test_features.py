@@ -109,3 +109,9 @@ def test_dim_client_distinct_tuples(spark):
     assert dim.count() == 3
     conflicts = assemble.dim_client_conflicts(dim).collect()
     assert [(r.SK_ID_CURR, r.versions) for r in conflicts] == [(1, 2)]
+
+
+def test_roll_rates_by_hand(spark):
+    months = [(1, -3, "0"), (1, -2, "1"), (1, -2, "1"), (1, -1, None), (2, -5, "0"), (2, -3, "1"), (3, -2, "0"), (3, -1, "0"), (3, -1, "c")]
+    rows = features.roll_rates(spark.createDataFrame(months, "SK_ID_BUREAU long, MONTHS_BALANCE long, STATUS string")).collect()
+    assert {tuple(r) for r in rows} == {("0", "1", 1, 1 / 3), ("0", "0", 1, 1 / 3), ("0", "c", 1, 1 / 3), ("1", None, 1, 1.0)}

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql.types import StringType
 
 from riskloom.plans import loading
-from riskloom.sources import csv
+from riskloom.sources import csv, fs
 from riskloom.sources.store import SnapshotStore, TableStore
 
 
@@ -71,3 +72,40 @@ def test_load_keeps_old_table_when_file_missing(spark, scratch):
     second = loading.load_warehouse(spark, {"t": f"{scratch}/nowhere.csv"}, store).collect()
     assert (second[0].status, second[0].rows) == ("missing", None)
     assert store.read("t").count() == 2
+
+
+def test_quoted_text_survives_a_csv_round_trip(spark, scratch):
+    rows = [(1, 'a\nb'), (2, 'c\r\nd\re'), (3, 'say "hi", \\n'), (4, ""), (5, None), (6, "  pad  "), (7, 'é,"'), (8, '"'), (9, "\r")]
+    table = spark.createDataFrame(rows, "id long, text string")
+    csv.write_csv(table, f"{scratch}/t.csv")
+    assert [f.dataType.simpleString() for f in csv.infer_schema(spark, f"{scratch}/t.csv", multi_line=True)] == ["bigint", "string"]
+    store = TableStore(spark, f"{scratch}/store")
+    stored = loading.read_declared(spark, f"{scratch}/t.csv", table.schema, store, "t", multi_line=True)
+    assert sorted(map(tuple, stored.collect())) == rows
+
+
+def test_small_files_appear_whole_or_not_at_all(spark, scratch, monkeypatch):
+    path = f"{scratch}/ledger/1"
+    real = fs._fs_and_path
+
+    class Stopped:
+        """A file system whose process ends between writing and renaming."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def rename(self, source, target):
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(fs, "_fs_and_path", lambda s, p: (Stopped(real(s, p)[0]), real(s, p)[1]))
+    with pytest.raises(KeyboardInterrupt):
+        fs.write_text(spark, path, "whole")
+    monkeypatch.undo()
+    assert not fs.exists(spark, path)
+    fs.write_text(spark, path, "whole")
+    assert fs.read_text(spark, path) == "whole"
+    with pytest.raises(FileExistsError):
+        fs.write_text(spark, path, "again")
