@@ -40,7 +40,7 @@ def trained(spark, tmp_path_factory):
     rows = [(i, int(y), float(s), g, str(c)) for i, (y, s, g, c) in enumerate(zip(label, signal, noise_with_gaps, cat))]
     df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, signal double, noise double, kind string")
     folder = str(tmp_path_factory.mktemp("model"))
-    result = train_with_early_stopping(spark, stratified_split(df), folder, params=PARAMS, max_bins=32, first_budget=8)
+    result = train_with_early_stopping(spark, stratified_split(df), folder, params=PARAMS, first_budget=8)
     return df, result
 
 
