@@ -79,9 +79,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[i
         yield first + number, batch, _chunk(batch.column("text"), training, buckets)
 
 
-def _row(**values) -> pa.RecordBatch:
-    """A batch of one row; NumPy arrays become their bytes."""
-    return pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.binary()) if isinstance(v, np.ndarray) else v if isinstance(v, pa.Array) else [v] for k, v in values.items()})
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    """A batch of rows; NumPy arrays become their bytes."""
+    return pa.RecordBatch.from_pylist([{k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in row.items()} for row in rows])
 
 
 @dataclass
@@ -234,9 +234,11 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
         for number, _, chunk in _chunks(batches, n):
             cuts = np.searchsorted(chunk.buckets, np.arange(n + 1))
             cells = np.concatenate([[0], np.cumsum(chunk.spans, dtype=np.int64)])[cuts]
+            stamp, told = chunk.stamp(), []
             for b in np.flatnonzero(np.diff(cuts)):
                 w, c = slice(cuts[b], cuts[b + 1]), slice(cells[b], cells[b + 1])
-                yield _row(bucket=int(b), chunk=number, stamp=chunk.stamp(), words=chunk.words[w], spans=chunk.spans[w], contexts=chunk.contexts[c], counts=chunk.counts[c])
+                told.append({"bucket": int(b), "chunk": number, "stamp": stamp, "words": chunk.words[w], "spans": chunk.spans[w], "contexts": chunk.contexts[c], "counts": chunk.counts[c]})
+            yield _rows(told)
 
     messages = rows.mapInArrow(tell, f"bucket long, chunk long, stamp long, {CELLS}")
     message = F.struct("chunk", "stamp", "words", "spans", "contexts", "counts")
@@ -263,20 +265,21 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
                     likely += after.predict(bucket.count, tables, bucket.context, after.root(at_root, root_tables)[bucket.word])
             scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[bucket.places]
             counts = bucket.per_word(bucket.count).astype(np.int64)
-            start = 0
+            start, told = 0, []
             for m in bucket.messages:
                 stop = start + len(m["contexts"]) // 2
                 seen = counts[np.searchsorted(bucket.words, np.frombuffer(m["words"], np.uint64))]
-                yield _row(chunk=m["chunk"], stamp=m["stamp"], bucket=number, scores=scores[start:stop], seen=seen)
+                told.append({"chunk": m["chunk"], "stamp": m["stamp"], "bucket": number, "scores": scores[start:stop], "seen": seen})
                 start = stop
+            yield _rows(told)
 
     answers = buckets.mapInArrow(answer, "chunk long, stamp long, bucket long, scores binary, seen binary")
     kind = rows.schema["key"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch, chunk in _chunks(batches, n):
-            keys = pa.ListArray.from_arrays([0, batch.num_rows], batch.column("key"))
-            yield _row(chunk=number, stamp=chunk.stamp(), keys=keys, spans=chunk.spans, tokens=chunk.tokens, sizes=chunk.sizes)
+            own = _rows([{"chunk": number, "stamp": chunk.stamp(), "spans": chunk.spans, "tokens": chunk.tokens, "sizes": chunk.sizes}])
+            yield own.append_column("keys", pa.ListArray.from_arrays([0, batch.num_rows], batch.column("key")))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         own = left.to_pylist()[0]
@@ -292,6 +295,6 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
         keys = left["keys"].combine_chunks().flatten()
         return pa.table([keys, pa.array(sizes), *map(pa.array, sums)], names=["key", "n_tokens", "n_known", "base_score", "score"])
 
-    indexed = rows.mapInArrow(index, f"chunk long, stamp long, keys array<{kind}>, spans binary, tokens binary, sizes binary")
+    indexed = rows.mapInArrow(index, f"chunk long, stamp long, spans binary, tokens binary, sizes binary, keys array<{kind}>")
     scored = indexed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(total, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(train_tokens)).cast("long").alias("train_tokens"), "base_score", "score")
