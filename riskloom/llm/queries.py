@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.common import stored
 from riskloom.llm.decontaminate import contaminated
 from riskloom.llm.exact_search import top_k
 from riskloom.llm.language_model import score_texts
@@ -53,7 +54,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes, and when."""
     docs = read_table(spark, source_dir, "documents")
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
-    mixed = plan_mix(rows, CURRICULUM, size="size", source="source", tie="doc_id")
+    mixed = plan_mix(stored(rows, "document-words"), CURRICULUM, size="size", source="source", tie="doc_id")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
