@@ -50,6 +50,18 @@ def star_left_join(base: DataFrame, blocks: list[DataFrame], key: str = P.CLIENT
     return out
 
 
+def merged_blocks(blocks: list[DataFrame], key: str = P.CLIENT_ID) -> DataFrame:
+    """One row per key with the columns of all blocks, which are unique per key.
+
+    For blocks read back from storage, which have lost their partitioning: stacked and
+    grouped, they share one shuffle instead of taking one each."""
+    stacked = blocks[0]
+    for block in blocks[1:]:
+        stacked = stacked.unionByName(block, allowMissingColumns=True)
+    # A key has at most one value per column, so any aggregate that skips nulls returns it.
+    return stacked.groupBy(key).agg(*[F.max(c).alias(c) for c in stacked.columns if c != key])
+
+
 def master_features(fact: DataFrame, blocks: dict[str, DataFrame], key: str = P.CLIENT_ID) -> DataFrame:
     """Every application column (without the dataset tag) followed by the thirteen
     history features, zero-filled where a client has no history or only nulls."""
@@ -58,7 +70,7 @@ def master_features(fact: DataFrame, blocks: dict[str, DataFrame], key: str = P.
         block.select(key, *[c for c in block.columns if c in wanted]) for block in blocks.values()
     ]
     base = fact.drop(P.DATASET)
-    joined = star_left_join(base, trimmed, key)
+    joined = base.join(merged_blocks(trimmed, key), key, "left")
     return joined.select(
         *[F.col(c) for c in base.columns],
         *[fill_zero(block_col).alias(name) for block_col, name in P.MASTER_FEATURES],

@@ -84,21 +84,19 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_describe(df: DataFrame, columns: list[str] | None = None, buckets: int | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
+def describe_long(long_df: DataFrame, keys: list[str]) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max of ``x`` per key."""
+    moments = [F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")]
+    found = exact_quantiles(long_df, keys, "x", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], moments)
+    return found.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def numeric_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``describe_long`` of every numeric column; a table without rows gives counts of 0."""
     columns = columns or numeric_columns(df)
-    long = to_long(df, columns)
-    moments = long.groupBy("column").agg(
-        F.count("x").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    quartiles = exact_quantiles(long, ["column"], "x", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], buckets).drop("count")
-    return moments.join(quartiles, "column", "left").select(
-        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    found = names.join(describe_long(to_long(df, columns), ["column"]), "column", "left")
+    return found.withColumn("count", F.coalesce("count", F.lit(0)))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
@@ -112,11 +110,6 @@ def approx_quantiles(df: DataFrame, columns: list[str] | None = None, accuracy:
     return q.select("column", "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
 
 
-def _pearson(x: str = "x", y: str = "y"):
-    sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-    return sxx, syy, sxy
-
-
 def label_correlation(df: DataFrame, label: str, columns: list[str] | None = None) -> DataFrame:
     """Pearson r of each numeric column with the label over rows where both are present;
     null when either side has no variation or fewer than two rows remain."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom import presets as P
 from riskloom.operators import profile as prof
 from riskloom.operators import quality as qual
-from riskloom.operators.ordered import exact_quantiles
 from riskloom.plans.common import raw_table, raw_tables
 from riskloom.plans.features import fact_from_source, feature_table
 from riskloom.session import run_dir
@@ -185,19 +184,8 @@ def column_dictionary_coverage(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def raw_numeric_describe(spark: SparkSession, source_dir: str) -> DataFrame:
-    long = qual.long_numeric(raw_tables(spark, source_dir, P.DATA_TABLES))
-    keys = ["table", "column"]
-    moments = long.groupBy(*keys).agg(
-        F.count("x").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    quartiles = exact_quantiles(long, keys, "x", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("count")
-    return moments.join(quartiles, keys, "left").select(
-        *keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
+    """Statistics of every numeric column of every raw table."""
+    return prof.describe_long(qual.long_numeric(raw_tables(spark, source_dir, P.DATA_TABLES)), ["table", "column"])
 
 
 def approx_distinct_clients(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
