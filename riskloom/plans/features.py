@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
-from riskloom.operators import assemble, features
+from riskloom.operators import assemble, features, histories
 from riskloom.plans.common import raw_table, raw_tables, warehouse
 from riskloom.sources.store import TableStore
 
@@ -117,6 +117,18 @@ def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.roll_rates(raw_table(spark, source_dir, P.BUREAU_BALANCE))
 
 
+def earlier_loan_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalments, payments and monthly balances of every earlier application."""
+    names = [P.PREVIOUS, P.INSTALLMENTS, P.POS_CASH, P.CREDIT_CARD]
+    return histories.earlier_loan_record(*raw_tables(spark, source_dir, names).values())
+
+
+def history_before_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's history as it was known before every earlier decision."""
+    names = [P.PREVIOUS, P.BUREAU, P.INSTALLMENTS]
+    return histories.history_before_decision(*raw_tables(spark, source_dir, names).values())
+
+
 def client_features_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All thirty-one history features per application row, without zero filling."""
     tables = raw_tables(spark, source_dir, P.DATA_TABLES)

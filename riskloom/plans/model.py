@@ -16,6 +16,7 @@ from riskloom.ml import prepare
 from riskloom.ml.boosting import FEATURES, train_with_early_stopping
 from riskloom.ml.scoring import ModelBundle, bundle_complete
 from riskloom.operators import metrics
+from riskloom.operators.drift import stability_index
 from riskloom.operators.profile import string_columns, top_k
 from riskloom.plans.common import raw_table, warehouse
 from riskloom.plans.features import feature_table
@@ -111,6 +112,17 @@ def predict_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     return _holdout_predictions(spark, source_dir, default_model(spark, source_dir))
 
 
+def risk_band_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default rate and captured defaults of the holdout in ten bands of predicted risk."""
+    return metrics.risk_bands(predict_probability(spark, source_dir), P.LABEL, "probability")
+
+
+def application_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population stability index of every feature, from training to test applications."""
+    old, new = labelled_features(spark, source_dir), unlabelled_features(spark, source_dir)
+    return stability_index(old, new, prepare.feature_columns(old))
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return default_model(spark, source_dir).feature_importance()
 

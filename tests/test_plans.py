@@ -54,3 +54,30 @@ def test_star_join_reuses_the_block_partitioning(spark, data_dir):
     # the six joins add none of their own.
     assert plan.count("Exchange hashpartitioning") == 9
     assert plan.count("SortMergeJoin") == 7
+
+
+def test_stored_blocks_share_one_shuffle(spark, data_dir):
+    from riskloom.operators.assemble import fact_application, master_features
+    from riskloom.session import run_dir
+
+    src = os.path.join(data_dir, "sf0.001")
+    tables = {name: read_table(spark, src, name) for name in features_inputs()}
+    folder = run_dir(spark, "stored-blocks")
+    stored = {}
+    for name, block in features.history_blocks(tables).items():
+        block.write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.parquet(f"{folder}/{name}")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(master_features(fact_application(tables["application_train"], tables["application_test"]), stored))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # One for the applications, one for all six blocks.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def features_inputs() -> list[str]:
+    from riskloom import presets
+
+    return presets.DATA_TABLES

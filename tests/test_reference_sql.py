@@ -25,6 +25,9 @@ JOBS = {
     "build_dim_client": jobs.build_dim_client,
     "dim_client_conflicts": jobs.dim_client_conflicts,
     "build_master_features": jobs.build_master_features,
+    "earlier_loan_record": jobs.earlier_loan_record,
+    "history_before_decision": jobs.history_before_decision,
+    "delinquency_roll_rates": jobs.delinquency_roll_rates,
     "client_features_all": jobs.client_features_all,
     "row_count_audit": jobs.row_count_audit,
     "table_shape": profile_jobs.table_shape,
@@ -49,6 +52,7 @@ JOBS = {
     "histogram_by_label": profile_jobs.histogram_by_label,
     "correlation_matrix": profile_jobs.correlation_matrix,
     "density_by_label": profile_jobs.density_by_label,
+    "application_feature_drift": model_jobs.application_feature_drift,
     "roc_auc": model_jobs.roc_auc,
     "confusion_counts": model_jobs.confusion_counts,
     "classification_report": model_jobs.classification_report,
