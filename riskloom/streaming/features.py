@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.plans.incremental import FeatureTableMaintainer
-from riskloom.streaming.aggregates import file_stream
+from riskloom.streaming.aggregates import batch_prefix, file_stream
 
 
-def _refresh_with(maintainer: FeatureTableMaintainer, table: str):
+def _refresh_with(maintainer: FeatureTableMaintainer, table: str, checkpoint: str):
+    prefix = batch_prefix(maintainer.store, table, checkpoint)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.persist()
         try:
-            maintainer.refresh(f"{table}-{epoch_id}", {table: rows})
+            maintainer.refresh(f"{prefix}{epoch_id}", {table: rows})
         finally:
             rows.unpersist()
 
@@ -42,7 +44,7 @@ def stream_history_into_features(
     for table, folder in folders.items():
         query = (
             file_stream(spark, folder, schemas[table], files_per_batch)
-            .writeStream.foreachBatch(_refresh_with(maintainer, table))
+            .writeStream.foreachBatch(_refresh_with(maintainer, table, f"{checkpoint_root}/{table}"))
             .option("checkpointLocation", f"{checkpoint_root}/{table}")
             .trigger(availableNow=True)
             .start()

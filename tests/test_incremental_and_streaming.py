@@ -92,3 +92,13 @@ def test_stream_feature_table(spark, scratch):
     schemas = {name: t[name].schema for name in P.HISTORY_TABLES}
     got = stream_features.stream_history_into_features(spark, m, folders, schemas, f"{scratch}/ck")
     assert rows_match(got.select(*SUMMARY).collect(), _batch_build(t).collect())
+
+
+def test_store_refuses_a_second_checkpoint(spark, scratch):
+    rows = cases.warehouse(spark)[P.POS_CASH]
+    _drop_files(rows, f"{scratch}/in")
+    store = SnapshotStore(spark, f"{scratch}/state")
+    aggregates.stream_pos_cash(spark, f"{scratch}/in", rows.schema, store, f"{scratch}/first")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        aggregates.stream_pos_cash(spark, f"{scratch}/in", rows.schema, store, f"{scratch}/second")
+    assert rows_match(store.read("agg_pos_cash").collect(), features.agg_pos_cash(rows).collect())

@@ -6,13 +6,20 @@ columns are noise, and some values are missing or unseen at scoring time.
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.ml.boosting import train_with_early_stopping
+from riskloom.ml.boosting import FEATURES, train_with_early_stopping
 from riskloom.ml.prepare import stratified_split
 from riskloom.ml.scoring import ModelBundle
+from riskloom.ml.trees import load_ensemble
 from riskloom.operators.metrics import roc_auc
 
 PARAMS = {
@@ -76,14 +83,42 @@ def test_signal_ranks_first_and_importances_sum_to_one(spark, trained):
     assert abs(sum(imp.values()) - 1.0) < 1e-9 and min(imp.values()) >= 0
 
 
-def test_reload_scores_equal_and_unseen_category_is_missing(spark, trained):
+def test_arrays_score_like_the_fitted_trees(spark, trained):
+    """The batch evaluator against the transform of the ensemble it was read from."""
+    df, result = trained
+    bundle = ModelBundle(spark, result.bundle_dir)
+    fitted = GBTClassificationModel.load(f"{result.bundle_dir}/{bundle.meta['trees_dir']}")
+    ensemble = load_ensemble(spark, f"{result.bundle_dir}/{bundle.meta['trees_dir']}", list(fitted.treeWeights), PARAMS["max_depth"])
+    rows = fitted.transform(bundle.assemble(df)).select(vector_to_array(FEATURES).alias("x"), vector_to_array("probability")[1].alias("p")).collect()
+    margins = ensemble.margins(np.array([r.x for r in rows]))[:, -1]
+    assert np.allclose(1 / (1 + np.exp(-2 * margins)), [r.p for r in rows], rtol=0, atol=1e-12)
+
+
+RELOAD = """
+import sys
+from riskloom.ml.scoring import ModelBundle
+from riskloom.session import local_session
+
+spark = local_session(1, 1)
+folder, rows, out = sys.argv[1:]
+ModelBundle(spark, folder).predict(spark.read.parquet(rows), ["SK_ID_CURR"]).write.parquet(out)
+"""
+
+
+def test_another_process_scores_with_the_saved_model(spark, trained, scratch):
     _, result = trained
     rows = spark.createDataFrame(
         [(1, 0.5, 0.1, "zzz"), (2, 0.5, 0.1, None), (3, 2.0, None, "c"), (4, 2.0, None, "c")],
         "SK_ID_CURR long, signal double, noise double, kind string",
     ).withColumn("TARGET", F.lit(None).cast("int"))
+    rows.write.parquet(f"{scratch}/rows")
     before = {r.SK_ID_CURR: r.probability for r in ModelBundle(spark, result.bundle_dir).predict(rows, ["SK_ID_CURR"]).collect()}
-    after = {r.SK_ID_CURR: r.probability for r in ModelBundle(spark, result.bundle_dir).predict(rows, ["SK_ID_CURR"]).collect()}
+    # Only the folder reaches the new process: nothing of this session's Java side may leak into it.
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    command = [sys.executable, "-c", RELOAD, result.bundle_dir, f"{scratch}/rows", f"{scratch}/scores"]
+    subprocess.run(command, check=True, cwd=root, env=env, timeout=300)
+    after = {r.SK_ID_CURR: r.probability for r in spark.read.parquet(f"{scratch}/scores").collect()}
     assert before == after
     assert before[1] == before[2]  # an unseen value counts as missing
     assert before[3] == before[4]
