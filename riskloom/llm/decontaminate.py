@@ -17,7 +17,9 @@ from riskloom.llm.words import split_words
 #: five equal words, and texts in which every fourth or a less frequent word was replaced.
 MASKS = ("11111", "1110111", "11011011", "1101011")
 FILTER_BITS = 1 << 24
-MISMATCH = 3.0  # a replaced word outweighs this many equal ones at an overlap's border
+MISMATCH = 2.0  # equal words that a replaced one costs: the masks meet texts with up to every third word replaced
+SHARE = 0.75  # equal words of an item that is found as a whole
+PHRASE = 8  # equal words that may still be a common phrase: an item no longer than this must be there in full
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,15 +72,19 @@ def _seeded(batches: Iterator[pa.RecordBatch], present: np.ndarray | None) -> It
         })
 
 
-def _overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
-    """Equal words and length of the best overlap when the item starts at ``shift``."""
+def _overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, bool]:
+    """Equal words when the item starts at ``shift``, and whether they are the whole item.
+
+    Where too many words of the item differ, those of the best stretch count."""
     start, stop = max(0, -shift), min(len(item), len(text) - shift)
     equal = item[start:stop] == text[start + shift : stop + shift]
+    if equal.sum() >= max(SHARE * len(item), min(len(item), PHRASE)):
+        return int(equal.sum()), True
     gains = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -MISMATCH))])
     fall = gains - np.minimum.accumulate(gains)
     end = int(np.argmax(fall))
     begin = int(np.flatnonzero(gains[: end + 1] == gains[: end + 1].min())[0])
-    return int(equal[begin:end].sum()), end - begin
+    return int(equal[begin:end].sum()), False
 
 
 def contaminated(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str, item_text: str, min_words: int = 12) -> DataFrame:
@@ -86,8 +92,9 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str, text: str, item_ke
 
     Words are compared without case and marks. Seed hashes under fixed masks, which ignore
     some word positions, are joined between items and documents; around each hit the two
-    texts are laid over each other, and the best overlap, in which single replaced words
-    are tolerated, must have ``min_words`` equal words (or nine tenths of a shorter item).
+    texts are laid over each other. Three quarters of the item's words must be equal (all,
+    if it has at most eight), or ``min_words`` in a stretch where fewer than every third
+    word was replaced.
 
     Columns: ``key``, matched_items (number of items found), matched_item (the one with the
     longest overlap, ties to the smallest id), matched_words. Null, empty and very short
@@ -129,8 +136,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str, text: str, item_ke
             found = []
             for r in batch.to_pylist():
                 item = np.frombuffer(r["item_words"], np.uint64)
-                equal, _ = _overlap(np.frombuffer(r["text_words"], np.uint64), item, r["shift"])
-                if equal >= min(min_words, int(np.ceil(0.9 * len(item)))):
+                equal, whole = _overlap(np.frombuffer(r["text_words"], np.uint64), item, r["shift"])
+                if whole or equal >= min_words:
                     found.append((r["key"], r["item"], equal))
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, [batch.schema.field("key"), batch.schema.field("item"), pa.field("n", pa.int64())])], names=["key", "item", "matched_words"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -69,6 +70,18 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert contaminated(docs.limit(0), items, "id", "text", "item", "body").count() == 0
 
 
+def test_benchmark_items_with_words_replaced_anywhere(spark):
+    """Made-up words: a short item with any two words replaced, and a long one with every fourth."""
+    item, long = [f"w{i}" for i in range(15)], [f"v{i}" for i in range(60)]
+    texts = [["x"] * 9 + ["y" if i in pair else w for i, w in enumerate(item)] + ["x"] * 9 for pair in itertools.combinations(range(15), 2)]
+    texts.append(["y" if i % 4 == 3 else w for i, w in enumerate(long)])
+    texts.append(["y" if i % 4 == 3 else w for i, w in enumerate(long[:24])])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, item[:9], long[:11]])], "id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item int, body string")
+    found = {r.id: (r.matched_item, r.matched_words) for r in contaminated(docs, items, "id", "text", "item", "body").collect()}
+    assert found == {i: (1, 13) for i in range(105)} | {105: (2, 45), 106: (2, 18)}
+
+
 def test_top_k_equals_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = (draw.normal(size=(700, 12)) * draw.exponential(40, (700, 1))).astype(int)
