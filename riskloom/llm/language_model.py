@@ -1,50 +1,53 @@
 """Hierarchical Pitman-Yor language model over words, with scores for whole texts.
 
 The model is a hierarchy of Chinese restaurants. A token's customers sit in the restaurant
-of its context, the word before it; contexts are hashed to CONTEXTS restaurants, so their
-totals have a fixed size. Every table there sends one customer to the root restaurant,
-which all contexts share, and tables of the root draw from a uniform choice over the known
-words and one unknown word.
-
-How the work is dealt out: texts are cut into chunks. A chunk sends, for each bucket of
-words, its distinct (word, context) cells with their counts, so a frequent word costs a
-chunk no more than its contexts. A bucket holds all that its words need; tasks only share
-the totals of all restaurants, which are summed between sweeps. Seating is a function of the
-stored counts, those totals and a seed. It is replayed where it is needed instead of being
-stored, also after an executor is lost.
+of its context, the word before it; every distinct context has its own. Every table there
+sends one customer to the root restaurant, which all contexts share, and tables of the root
+draw from a uniform choice over the known words and one unknown word.
+
+How the work is dealt out: texts are cut into chunks. A chunk sends its distinct (word,
+context) cells with their counts to the blocks of a grid, whose rows are groups of words and
+whose columns are groups of contexts, so that neither a frequent word nor a frequent context
+meets in one task. What a word or a context holds in all blocks is summed in a task that owns
+it, and sent back to the blocks that have it; no task holds the totals of all restaurants.
+Seating is a function of the counts, those sums and a seed. It is replayed where it is needed
+instead of being stored, also after an executor is lost.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import combined, stored, text_slices
+from riskloom.llm.common import text_slices
 from riskloom.llm.words import split_words
 
-CONTEXTS = 1 << 16
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for the context of its first word
 SWEEPS, BURN_IN, SEED = 3, 1, 11
 STRENGTH = 1.0
 EXACT = 24  # customers of one cell that are seated in a single exact draw
 CHUNK_BYTES = 4_000_000
-CELLS = "words binary, spans binary, contexts binary, counts binary"
+WORD, CONTEXT = 0, 1
+
+
+def _group(hashes: np.ndarray, side: int, shift: int = 20) -> np.ndarray:
+    return ((hashes >> np.uint64(shift)) % np.uint64(side)).astype(np.int64)
 
 
 @dataclass
 class Chunk:
-    """Distinct cells of some texts, sorted by bucket, word and context."""
+    """Distinct cells of some texts, sorted by block, word and context."""
 
-    words: np.ndarray  # hash of each distinct word
-    buckets: np.ndarray  # bucket of each distinct word
-    spans: np.ndarray  # cells of each distinct word
+    blocks: np.ndarray  # block of each cell
+    words: np.ndarray  # hash of each cell's word
     contexts: np.ndarray
     counts: np.ndarray  # occurrences in training texts
     tokens: np.ndarray  # the cell of each token
@@ -54,29 +57,33 @@ class Chunk:
         return zlib.crc32(self.contexts.tobytes(), zlib.crc32(self.words.tobytes()))
 
 
-def _chunk(texts: pa.Array, training: np.ndarray, buckets: int) -> Chunk:
+def _chunk(texts: pa.Array, training: np.ndarray, side: int) -> Chunk:
     found = split_words(texts)
     hashes = np.append(found.hashes(), END)
-    home = (hashes >> np.uint64(20)) % np.uint64(buckets)
-    order = np.lexsort((hashes, home))
+    order = np.argsort(hashes)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
+    hashes = hashes[order]
     sizes = np.bincount(found.rows, minlength=len(texts)) + 1
-    sequence = np.full(sizes.sum(), len(hashes) - 1)
-    sequence[np.arange(len(found.codes)) + found.rows] = found.codes
+    sequence = np.full(sizes.sum(), rank[-1])
+    sequence[np.arange(len(found.codes)) + found.rows] = rank[found.codes]
     # The token before a text's first word is the end of the text before it.
-    context = (hashes % np.uint64(CONTEXTS)).astype(np.int64)[np.roll(sequence, 1)]
-    keys, tokens = np.unique(rank[sequence] * CONTEXTS + context, return_inverse=True)
+    keys, tokens = np.unique(sequence * len(hashes) + np.roll(sequence, 1), return_inverse=True)
     counts = np.bincount(tokens, weights=np.repeat(training, sizes), minlength=len(keys))
-    spans = np.bincount(keys // CONTEXTS, minlength=len(order))
-    return Chunk(hashes[order], home[order].astype(np.int32), spans.astype(np.uint32), (keys % CONTEXTS).astype(np.uint16), counts.astype(np.uint32), tokens.astype(np.uint32), sizes)
+    word, context = np.divmod(keys, len(hashes))
+    group = _group(hashes, side)
+    blocks = group[word] * side + group[context]
+    order = np.argsort(blocks, kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order))
+    return Chunk(blocks[order], hashes[word[order]], hashes[context[order]], counts[order].astype(np.uint32), place[tokens], sizes)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[int, pa.RecordBatch, Chunk]]:
+def _chunks(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[int, pa.RecordBatch, Chunk]]:
     first = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(text_slices(batches, "text", CHUNK_BYTES)):
         training = batch.column("training").to_numpy(zero_copy_only=False).astype(float)
-        yield first + number, batch, _chunk(batch.column("text"), training, buckets)
+        yield first + number, batch, _chunk(batch.column("text"), training, side)
 
 
 def _rows(rows: list[dict]) -> pa.RecordBatch:
@@ -84,52 +91,39 @@ def _rows(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in row.items()} for row in rows])
 
 
-@dataclass
-class Bucket:
-    """All cells of a bucket's words, from the messages of every chunk."""
-
-    messages: list[dict]
-    words: np.ndarray
-    word: np.ndarray  # word of each cell
-    context: np.ndarray
-    count: np.ndarray
-    places: np.ndarray  # for the cells of all messages in a row, the merged cell
-
-    @staticmethod
-    def merge(messages: list[dict]) -> Bucket:
-        messages = sorted(messages, key=lambda m: m["chunk"])
-        words = [np.frombuffer(m["words"], np.uint64) for m in messages]
-        known = np.unique(np.concatenate(words))
-        owners = [np.repeat(np.searchsorted(known, w), np.frombuffer(m["spans"], np.uint32)) for w, m in zip(words, messages)]
-        contexts = np.concatenate([np.frombuffer(m["contexts"], np.uint16) for m in messages])
-        keys, places = np.unique(np.concatenate(owners) * CONTEXTS + contexts, return_inverse=True)
-        del owners, contexts
-        counts = np.bincount(places, weights=np.concatenate([np.frombuffer(m["counts"], np.uint32) for m in messages]))
-        return Bucket(messages, known, (keys // CONTEXTS).astype(np.int32), (keys % CONTEXTS).astype(np.int32), counts, places.astype(np.int32))
-
-    def per_word(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.word, weights=values, minlength=len(self.words))
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers that are mostly small, by byte planes, so that they shrink to about what they tell."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(values.size, -1).T.tobytes()
+    return values.size.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(bytes(data[8:]), size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).reshape(-1).view(kind)
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
 @dataclass
 class Totals:
-    """What all restaurants hold together; the only state that tasks share."""
+    """A few sums over all restaurants."""
 
-    customers: np.ndarray  # of each context restaurant
-    tables: np.ndarray
     root_tables: float
+    tables: float  # of all contexts: the customers of the root
     words: float  # distinct words of the training texts
+    single: float  # words that occur once, whose seating never changes
+    tokens: float
     discount: float
     root_discount: float
 
     def root(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """Probability of words in the root restaurant, given their customers and tables."""
         new = (STRENGTH + self.root_discount * self.root_tables) / (self.words + 1)
-        return (customers - self.root_discount * tables + new) / (STRENGTH + self.tables.sum())
-
-    def predict(self, count: np.ndarray, tables: np.ndarray, context: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        new = (STRENGTH + self.discount * self.tables[context]) * parent
-        return (count - self.discount * tables + new) / (STRENGTH + self.customers[context])
+        return (customers - self.root_discount * tables + new) / (STRENGTH + self.tables)
 
 
 def _partition_weights(discount: float) -> np.ndarray:
@@ -167,50 +161,141 @@ def seat(rng: np.random.Generator, customers: np.ndarray, others: np.ndarray, pa
     return tables
 
 
-def _replay(number: int, bucket: Bucket, history: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tables of every cell, and customers and tables of every word at the root, after each sweep."""
-    tables = np.minimum(bucket.count, 1.0)
-    at_root = bucket.per_word(tables)
-    root_tables = np.minimum(at_root, 1.0)
-    for sweep, totals in enumerate(history):
-        rng = np.random.default_rng([SEED, number, sweep])
-        parent = totals.root(at_root, root_tables)[bucket.word]
-        tables = seat(rng, bucket.count, totals.tables[bucket.context] - tables, parent, totals.discount)
-        at_root = bucket.per_word(tables)
-        root_tables = seat(rng, at_root, totals.root_tables - root_tables, np.full(len(at_root), 1 / (totals.words + 1)), totals.root_discount)
-        yield tables, at_root, root_tables
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Bucket]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            yield row["bucket"], Bucket.merge(row["messages"])
-
-
-def _summed(buckets: DataFrame, measure: Callable[[int, Bucket], np.ndarray]) -> np.ndarray:
-    return combined(buckets, lambda batches: (measure(number, bucket) for number, bucket in _merged(batches)))
-
-
-def _by_context(bucket: Bucket, values: np.ndarray) -> np.ndarray:
-    return np.bincount(bucket.context, weights=values, minlength=CONTEXTS)
-
-
-def _first_totals(buckets: DataFrame) -> tuple[Totals, float]:
-    """Totals with one table for each cell, discounts from how many counts are 1 and 2, and all training tokens."""
-
-    def measure(number: int, bucket: Bucket) -> np.ndarray:
-        words = bucket.per_word(bucket.count)
-        singles = [(bucket.count == 1).sum(), (bucket.count == 2).sum(), (words == 1).sum(), (words == 2).sum(), (words > 0).sum()]
-        return np.concatenate([_by_context(bucket, bucket.count), _by_context(bucket, np.minimum(bucket.count, 1.0)), singles]).astype(float)
-
-    sums = _summed(buckets, measure)
-    customers, tables, (n1, n2, m1, m2, words) = sums[:CONTEXTS], sums[CONTEXTS:-5], sums[-5:]
+class Block:
+    """All cells of a group of words with a group of contexts, from the messages of every chunk."""
+
+    def __init__(self, number: int, side: int, messages: list[tuple]):
+        self.number, self.side, self.messages = number, side, sorted(messages, key=lambda m: m[0])
+        words = [np.repeat(np.frombuffer(m[2], np.uint64), _unpacked(m[3], np.uint32)) for m in self.messages]
+        contexts = [np.frombuffer(m[4], np.uint64)[_unpacked(m[5], np.uint32)] for m in self.messages]
+        names = [np.unique(np.concatenate(x), return_inverse=True) for x in (words, contexts)]
+        self.names = [n for n, _ in names]  # hashes of words and of contexts
+        keys, self.places = np.unique(names[WORD][1] * len(self.names[CONTEXT]) + names[CONTEXT][1], return_inverse=True)
+        self.cells = np.divmod(keys, len(self.names[CONTEXT]))  # word and context of each cell
+        self.count = np.bincount(self.places, weights=np.concatenate([_unpacked(m[6], np.uint32) for m in self.messages]))
+
+    def summed(self, kind: int, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cells[kind], weights=values, minlength=len(self.names[kind]))
+
+    def owners(self, kind: int, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The tasks that own the chosen words or contexts, each with the places of its own."""
+        group = self.number // self.side if kind == WORD else self.number % self.side
+        part = _group(self.names[kind][chosen], self.side, 40)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(self.side + 1))
+        for i in np.flatnonzero(np.diff(cuts)):
+            yield group * self.side + int(i), chosen[order[cuts[i] : cuts[i + 1]]]
+
+    def tell(self, kind: int, chosen: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple]]:
+        for owner, places in self.owners(kind, chosen):
+            yield owner, (kind, self.number, self.names[kind][places].tobytes(), _packed(np.stack([c[places] for c in columns]).astype(np.int64)))
+
+    def hear(self, kind: int, chosen: np.ndarray, answers: dict, sweep: int, into: np.ndarray) -> np.ndarray:
+        """``into`` with the columns of the chosen words or contexts replaced by their owners' sums."""
+        into = into.copy()
+        for owner, places in self.owners(kind, chosen):
+            into[:, places] = _unpacked(answers[sweep, kind, owner], np.int64).reshape(-1, len(places))[: len(into)]
+        return into
+
+
+def _block(records: Iterator[tuple], side: int) -> tuple[Block | None, dict]:
+    """The block of a task, and the sums its words and contexts got after each sweep."""
+    messages, answers, number = [], {}, 0
+    for number, record in records:
+        if record[0] == "cells":
+            messages.append(record[1:])
+        else:
+            answers[record[1:4]] = record[4]
+    return (Block(number, side, messages) if messages else None), answers
+
+
+def _replay(block: Block, answers: dict, history: list[Totals]) -> Iterator[tuple]:
+    """Before any sweep and after each: tables of the cells, what words and contexts hold, and which can change.
+
+    After the last sweep, the sums are still those of the sweep before, unless its answers are there."""
+    everyone = [np.arange(len(n)) for n in block.names]
+    held = [block.hear(k, everyone[k], answers, 0, np.zeros((3, len(everyone[k])))) for k in (WORD, CONTEXT)]
+    customers, seen = held[CONTEXT][0], held[WORD][0]
+    # A cell with one customer has one table, so only some sums change between sweeps.
+    changing = [np.flatnonzero(seen > 1), np.flatnonzero(held[CONTEXT][1] > held[CONTEXT][2])]
+    root = np.stack([held[WORD][1], np.minimum(held[WORD][1], 1.0)])
+    context = held[CONTEXT][1:2]
+    tables = np.minimum(block.count, 1.0)
+    for sweep, totals in enumerate(history, 1):
+        rng = np.random.default_rng([SEED, block.number, sweep])
+        parent = totals.root(*root)[block.cells[WORD]]
+        tables = seat(rng, block.count, context[0][block.cells[CONTEXT]] - tables, parent, totals.discount)
+        before = root[1]
+        if any(key[0] == sweep for key in answers):
+            root = block.hear(WORD, changing[WORD], answers, sweep, root)
+            context = block.hear(CONTEXT, changing[CONTEXT], answers, sweep, context)
+        yield tables, before, root, context[0], customers, seen, changing
+
+
+def _tell_counts(records: Iterator[tuple], side: int) -> Iterator[tuple[int, tuple]]:
+    block, _ = _block(records, side)
+    if block:
+        cells = [block.count, np.minimum(block.count, 1.0), block.count == 1, block.count == 2]
+        for kind in (WORD, CONTEXT):
+            yield from block.tell(kind, np.arange(len(block.names[kind])), *[block.summed(kind, c) for c in cells])
+
+
+def _tell_tables(records: Iterator[tuple], side: int, history: list[Totals]) -> Iterator[tuple[int, tuple]]:
+    block, answers = _block(records, side)
+    if block:
+        *_, (tables, before, _, _, _, _, changing) = _replay(block, answers, history)
+        yield from block.tell(WORD, changing[WORD], block.summed(WORD, tables), before)
+        yield from block.tell(CONTEXT, changing[CONTEXT], block.summed(CONTEXT, tables))
+
+
+def _owned(records: Iterator[tuple], history: list[Totals]) -> Iterator[tuple[int, int, list, np.ndarray, np.ndarray]]:
+    """Sums of the words and contexts that a task owns, with root tables seated anew after a sweep."""
+    told: tuple[list, list] = ([], [])
+    owner = 0
+    for owner, record in records:
+        told[record[0]].append(record[1:])
+    for kind, messages in enumerate(told):
+        if not messages:
+            continue
+        names = [np.frombuffer(m[1], np.uint64) for m in messages]
+        known, places = np.unique(np.concatenate(names), return_inverse=True)
+        columns = np.concatenate([_unpacked(m[2], np.int64).reshape(-1, len(n)) for m, n in zip(messages, names)], axis=1)
+        sums = np.stack([np.bincount(places, weights=c) for c in columns])
+        if history and kind == WORD:
+            totals, before = history[-1], np.empty(len(known))
+            before[places] = columns[1]
+            rng = np.random.default_rng([SEED, owner, len(history), 1])
+            sums[1] = seat(rng, sums[0], totals.root_tables - before, np.full(len(known), 1 / (totals.words + 1)), totals.root_discount)
+        yield owner, kind, [(m[0], len(n)) for m, n in zip(messages, names)], places, sums
+
+
+def _answer(records: Iterator[tuple], history: list[Totals]) -> Iterator[tuple[int, tuple]]:
+    for owner, kind, senders, places, sums in _owned(records, history):
+        start = 0
+        for block, size in senders:
+            yield block, ("sums", len(history), kind, owner, _packed(sums[:3, places[start : start + size]].astype(np.int64)))
+            start += size
+
+
+def _measure(records: Iterator[tuple], history: list[Totals]) -> Iterator[np.ndarray]:
+    for _, kind, _, _, sums in _owned(records, history):
+        if kind == WORD:
+            once = [] if history else [(sums[0] == 1).sum(), (sums[0] == 2).sum(), (sums[0] > 0).sum()]
+            yield np.append(sums.sum(axis=1), once)
+
+
+def _same(number: int) -> int:
+    return number
+
+
+def _totals(sums: np.ndarray) -> Totals:
+    """Totals with one table for each cell, and discounts from how many counts are 1 and 2."""
+    tokens, tables, n1, n2, m1, m2, words = map(float, sums)
 
     def discount(once: float, twice: float) -> float:
         return float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.1, 0.95))
 
-    return Totals(customers, tables, words, words, discount(n1, n2), discount(m1, m2)), float(customers.sum())
+    return Totals(words, tables, words, m1, tokens, discount(n1, n2), discount(m1, m2))
 
 
 def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
@@ -228,73 +313,79 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
     files do; a difference is found and raised."""
     flag = F.coalesce(F.col(training), F.lit(False)).alias("training")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), flag)
-    n = 16 * max(1, rows.rdd.getNumPartitions())  # buckets follow the size of the input
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, chunk in _chunks(batches, n):
-            cuts = np.searchsorted(chunk.buckets, np.arange(n + 1))
-            cells = np.concatenate([[0], np.cumsum(chunk.spans, dtype=np.int64)])[cuts]
-            stamp, told = chunk.stamp(), []
-            for b in np.flatnonzero(np.diff(cuts)):
-                w, c = slice(cuts[b], cuts[b + 1]), slice(cells[b], cells[b + 1])
-                told.append({"bucket": int(b), "chunk": number, "stamp": stamp, "words": chunk.words[w], "spans": chunk.spans[w], "contexts": chunk.contexts[c], "counts": chunk.counts[c]})
-            yield _rows(told)
-
-    messages = rows.mapInArrow(tell, f"bucket long, chunk long, stamp long, {CELLS}")
-    message = F.struct("chunk", "stamp", "words", "spans", "contexts", "counts")
-    buckets = stored(messages.groupBy("bucket").agg(F.collect_list(message).alias("messages")), "word-buckets")
-    if buckets.isEmpty():
-        return rows.select(F.col("key").alias(key), *[F.lit(0).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double"))])
-
-    totals, train_tokens = _first_totals(buckets)
-    history = [totals]
-    for _ in range(SWEEPS):
-        def measure(number: int, bucket: Bucket, history: list[Totals] = list(history)) -> np.ndarray:
-            *_, (tables, _, root_tables) = _replay(number, bucket, history)
-            return np.append(_by_context(bucket, tables), root_tables.sum())
-
-        sums = _summed(buckets, measure)
-        history.append(Totals(totals.customers, sums[:-1], sums[-1], totals.words, totals.discount, totals.root_discount))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, bucket in _merged(batches):
-            likely = np.zeros(len(bucket.count))
-            for sweep, (tables, at_root, root_tables) in enumerate(_replay(number, bucket, history[:-1])):
-                if sweep >= BURN_IN:
-                    after = history[sweep + 1]
-                    likely += after.predict(bucket.count, tables, bucket.context, after.root(at_root, root_tables)[bucket.word])
-            scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[bucket.places]
-            counts = bucket.per_word(bucket.count).astype(np.int64)
-            start, told = 0, []
-            for m in bucket.messages:
-                stop = start + len(m["contexts"]) // 2
-                seen = counts[np.searchsorted(bucket.words, np.frombuffer(m["words"], np.uint64))]
-                told.append({"chunk": m["chunk"], "stamp": m["stamp"], "bucket": number, "scores": scores[start:stop], "seen": seen})
-                start = stop
+    side = math.ceil(2 * math.sqrt(max(1, rows.rdd.getNumPartitions())))  # the grid follows the size of the input
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, chunk in _chunks(batches, side):
+            stamp, starts = chunk.stamp(), _runs(chunk.blocks)
+            told = []
+            for start, stop in zip(starts, [*starts[1:], len(chunk.blocks)]):
+                words = chunk.words[start:stop]
+                runs = _runs(words)
+                spans = np.diff(np.append(runs, len(words))).astype(np.uint32)
+                contexts, places = np.unique(chunk.contexts[start:stop], return_inverse=True)
+                told.append({"block": int(chunk.blocks[start]), "chunk": number, "stamp": stamp, "words": words[runs], "spans": _packed(spans), "contexts": contexts, "places": _packed(places.astype(np.uint32)), "counts": _packed(chunk.counts[start:stop])})
             yield _rows(told)
 
-    answers = buckets.mapInArrow(answer, "chunk long, stamp long, bucket long, scores binary, seen binary")
+    def dealt(records: RDD) -> RDD:
+        return records.partitionBy(side * side, _same)
+
+    sent = rows.mapInArrow(send, "block long, chunk long, stamp long, words binary, spans binary, contexts binary, places binary, counts binary")
+    known = dealt(sent.rdd.map(lambda r: (r[0], ("cells", *r[1:]))))
+    told = dealt(known.mapPartitions(lambda records: _tell_counts(records, side)))
+    history: list[Totals] = []
+    for sweep in range(SWEEPS + 1):
+        past = list(history)
+        sums = told.mapPartitions(lambda records, past=past: _measure(records, past)).treeAggregate(np.zeros(2 if past else 7), np.add, np.add)
+        first = history[0] if history else _totals(sums)
+        history.append(Totals(sums[1] + first.single, sums[0] + first.single, first.words, first.single, first.tokens, first.discount, first.root_discount) if sweep else first)
+        # Both sides are dealt alike, so the cells stay where they are.
+        known = known.union(dealt(told.mapPartitions(lambda records, past=past: _answer(records, past))))
+        if sweep < SWEEPS:
+            now = list(history)
+            told = dealt(known.mapPartitions(lambda records, now=now: _tell_tables(records, side, now)))
+    totals = history[0]
+
+    def answer(records: Iterator[tuple]) -> Iterator[tuple]:
+        block, answers = _block(records, side)
+        if not block:
+            return
+        likely = np.zeros(len(block.count))
+        word, context = block.cells
+        for sweep, (tables, _, root, context_tables, customers, seen, _) in enumerate(_replay(block, answers, history[:-1])):
+            if sweep >= BURN_IN:
+                new = (STRENGTH + totals.discount * context_tables[context]) * history[sweep + 1].root(*root)[word]
+                likely += (block.count - totals.discount * tables + new) / (STRENGTH + customers[context])
+        scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[block.places]
+        start = 0
+        for chunk, stamp, words, spans, *_ in block.messages:
+            stop = start + int(_unpacked(spans, np.uint32).sum())
+            counts = seen[np.searchsorted(block.names[WORD], np.frombuffer(words, np.uint64))].astype(np.int64)
+            yield chunk, stamp, block.number, _packed(scores[start:stop]), _packed(counts), bytes(spans)
+            start = stop
+
+    answers = docs.sparkSession.createDataFrame(known.mapPartitions(answer), "chunk long, stamp long, block long, scores binary, seen binary, spans binary", verifySchema=False)
     kind = rows.schema["key"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch, chunk in _chunks(batches, n):
-            own = _rows([{"chunk": number, "stamp": chunk.stamp(), "spans": chunk.spans, "tokens": chunk.tokens, "sizes": chunk.sizes}])
+        for number, batch, chunk in _chunks(batches, side):
+            own = _rows([{"chunk": number, "stamp": chunk.stamp(), "tokens": _packed(chunk.tokens), "sizes": chunk.sizes}])
             yield own.append_column("keys", pa.ListArray.from_arrays([0, batch.num_rows], batch.column("key")))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         own = left.to_pylist()[0]
-        parts = sorted(right.to_pylist(), key=lambda r: r["bucket"])
+        parts = sorted(right.to_pylist(), key=lambda r: r["block"])
         if any(p["stamp"] != own["stamp"] for p in parts):
             raise ValueError("the documents changed between two readings; store them before scoring")
-        scores = np.concatenate([np.frombuffer(p["scores"], np.float32) for p in parts]).astype(float)
-        seen = np.repeat(np.concatenate([np.frombuffer(p["seen"], np.int64) for p in parts]), np.frombuffer(own["spans"], np.uint32))
-        tokens, sizes = np.frombuffer(own["tokens"], np.uint32), np.frombuffer(own["sizes"], np.int64)
+        scores = np.concatenate([_unpacked(p["scores"], np.float32) for p in parts]).astype(float)
+        seen = np.concatenate([np.repeat(_unpacked(p["seen"], np.int64), _unpacked(p["spans"], np.uint32)) for p in parts])
+        tokens, sizes = _unpacked(own["tokens"], np.uint32), np.frombuffer(own["sizes"], np.int64)
         starts = np.cumsum(sizes) - sizes
-        base = np.log10((seen + 1) / (train_tokens + totals.words + 1))
+        base = np.log10((seen + 1) / (totals.tokens + totals.words + 1))
         sums = [np.add.reduceat(values[tokens], starts) for values in ((seen > 0).astype(np.int64), base, scores)]
         keys = left["keys"].combine_chunks().flatten()
         return pa.table([keys, pa.array(sizes), *map(pa.array, sums)], names=["key", "n_tokens", "n_known", "base_score", "score"])
 
-    indexed = rows.mapInArrow(index, f"chunk long, stamp long, spans binary, tokens binary, sizes binary, keys array<{kind}>")
+    indexed = rows.mapInArrow(index, f"chunk long, stamp long, tokens binary, sizes binary, keys array<{kind}>")
     scored = indexed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(total, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(train_tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(totals.tokens)).cast("long").alias("train_tokens"), "base_score", "score")

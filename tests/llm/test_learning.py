@@ -62,3 +62,13 @@ def test_language_model_counts_and_beats_unigrams(spark, scratch):
     assert score_texts(docs.limit(0), "id", "text", "training").count() == 0
     nothing = score_texts(docs.withColumn("training", F.lit(False)), "id", "text", "training")
     assert {(r.n_known, r.train_tokens) for r in nothing.collect()} == {(0, 0)}
+
+
+def test_every_context_has_its_own_restaurant(spark, scratch):
+    """Made-up words: each of 150,000 is always followed by its own next word, so pairs can be learned."""
+    pairs = [f"a{i} b{i}" for i in range(150_000)]
+    texts = [" ".join(pairs[i : i + 1000] * 3) for i in range(0, len(pairs), 1000)]
+    spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "id int, text string, training boolean").repartition(4).write.parquet(f"{scratch}/docs")
+    found = score_texts(spark.read.parquet(f"{scratch}/docs"), "id", "text", "training").agg(F.sum("score"), F.sum("n_tokens")).first()
+    print("log10 a token", found[0] / found[1])
+    assert found[0] / found[1] > -0.4
