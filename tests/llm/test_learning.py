@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.language_model import seat, score_texts
+from riskloom.llm.language_model import _chunk, seat, score_texts
 from riskloom.llm.quality import score_quality
 
 
@@ -70,5 +71,14 @@ def test_every_context_has_its_own_restaurant(spark, scratch):
     texts = [" ".join(pairs[i : i + 1000] * 3) for i in range(0, len(pairs), 1000)]
     spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "id int, text string, training boolean").repartition(4).write.parquet(f"{scratch}/docs")
     found = score_texts(spark.read.parquet(f"{scratch}/docs"), "id", "text", "training").agg(F.sum("score"), F.sum("n_tokens")).first()
-    print("log10 a token", found[0] / found[1])
     assert found[0] / found[1] > -0.4
+
+
+def test_a_frequent_word_is_dealt_over_blocks():
+    """Made-up words: one word follows 20,000 others, and one comes before as many."""
+    text = " ".join(f"the w{i} of" for i in range(20_000))
+    chunk = _chunk(pa.array([text]), np.ones(1), 8)
+    for names in (chunk.words, chunk.contexts):
+        hashes, counts = np.unique(names, return_counts=True)
+        frequent = names == hashes[counts.argmax()]
+        assert np.bincount(chunk.blocks[frequent]).max() < 0.2 * frequent.sum()
