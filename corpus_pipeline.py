@@ -39,8 +39,11 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest key of every group of near-duplicates."""
+    """Keeps the document with the smallest id, then text hash, of every group of near-duplicates.
+
+    Different texts under one id are documents of their own."""
     keyed, key = _identified(docs)
+    keyed = keyed.withColumn(key, F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("content")))
     groups = near_duplicates(keyed, key=key, text="text", words=SHINGLE_WORDS, max_bits=MAX_BITS)
     kept = stored(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "kept-documents")
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

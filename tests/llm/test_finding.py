@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from riskloom.llm.components import component_roots
 from riskloom.llm.decontaminate import contaminated
 from riskloom.llm.exact_search import top_k
@@ -52,6 +53,14 @@ def test_fingerprints_and_groups_of_copies(spark):
     assert near_duplicates(docs.limit(0), "id", "text", 3, 2).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept(spark):
+    """Made-up texts: one id stands for two documents, one of which has copies."""
+    first, second = "one two three four five six seven", "other words stand here now and then"
+    docs = spark.createDataFrame([(1, first), (1, second), (1, first), (2, first), (None, None), (2, second)], "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, first), (1, second), (None, None)]
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
