@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from riskloom.llm.decontaminate import contaminated
 from riskloom.llm.exact_search import top_k
 from riskloom.llm.language_model import score_texts
 from riskloom.llm.mixing import plan_mix
+from riskloom.llm.packing import pack
 from riskloom.llm.quality import score_quality
 from riskloom.llm.sharding import shard_by_bytes
 from riskloom.llm.simhash import near_duplicates
 from riskloom.llm.token_counts import count_tokens
+from riskloom.llm.vector_codes import compress
 from riskloom.llm.warc import archive_report, page_records, register
 from riskloom.session import run_dir
 from riskloom.sources.tables import read_table
@@ -66,6 +69,14 @@ def token_counts(spark: SparkSession, source_dir: str, vocabulary: str | None =
     return rows.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def packed_windows(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each stretch of every document lies in training windows of 4,096 tokens."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    pieces = pack(docs, vocabulary, text="text", source="source", end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
@@ -88,6 +99,25 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def is_finite(vector: str):
+    """Whether a vector is there and holds neither nulls nor NaN nor infinities."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with their errors and a digest of the codebooks."""
+    vectors = read_table(spark, source_dir, "embeddings").where(is_finite("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096))
+    rows = stored(vectors.select("vec_id", "label", whole.alias("vector")), "whole-vectors")
+    codes, codebooks = compress(rows, key="vec_id", vector="vector", parts=8, entries=16, rounds=6)
+    codes = stored(codes.drop("vector"), "vector-codes")
+    # One row per label; stored, so that Spark knows its size when it picks the join.
+    labels = stored(codes.groupBy(F.struct("label").alias("known")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["known.label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, source_dir, "embeddings")
