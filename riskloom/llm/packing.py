@@ -25,47 +25,65 @@ CHUNK_TOKENS = 16_384  # longer documents travel in several rows
 SLICE_TOKENS = 2_000_000
 RUN_SLICES = 1_000  # accounts are carried through runs of so many slices
 LEAST_PIECE = 512
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 2_000_000
 PLACED = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokens:
     """Token ids of whole texts, from those of their distinct words.
 
-    For vocabularies that never join pieces across ASCII white space, and drop it."""
+    For byte-level vocabularies that drop ASCII white space and never join pieces across it."""
+
+    MARK = "\x01"  # one token that stands between words encoded together
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids[0]
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, self.kind), np.zeros(1, np.int64)
-
-    def learn(self, words: list[str]) -> np.ndarray:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, self.kind), np.zeros(1, np.int32)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and the number of each."""
+        marked = pc.match_substring(words, self.MARK)
+        plain = words.filter(pc.invert(marked)).to_pylist()
+        together = [f" {self.MARK} ".join([*plain[i : i + 1_000], ""]) for i in range(0, len(plain), 1_000)]
+        found = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(together, add_special_tokens=False)]
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(marked).to_pylist(), add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, self.kind), *found])
+        at = ids == self.mark
+        lengths = np.diff(np.flatnonzero(at), prepend=-1) - 1
+        return np.concatenate([ids[~at], *(np.array(a, self.kind) for a in alone)]), np.array([*lengths, *map(len, alone)], np.int32)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
         """Places of ``words``, which are distinct, in the table of known words."""
-        new = [w for w in words if w not in self.places]
-        if len(self.places) + len(new) > KNOWN_WORDS:
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        if len(self.words) + len(new) > KNOWN_WORDS:
             self.forget()
             new = words
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(f, self.kind) for f in found)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        ids, lengths = self._encode_words(new)
+        marked = pc.match_substring(new, self.MARK)
+        self.words = pa.concat_arrays([self.words, new.filter(pc.invert(marked)), new.filter(marked)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int32)])
+        return pc.index_in(words, self.words).to_numpy()
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end``, and the number of each text."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
-        known = self.learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy().astype(np.int32)
+        known = self.learn(words.dictionary)[words.indices.to_numpy()]
         lengths = self.ends[known + 1] - self.ends[known]
         counts = np.bincount(rows, lengths, len(texts)).astype(np.int64) + 1
         ids = np.full(counts.sum(), end, self.kind)
-        before = np.cumsum(lengths) - lengths
-        place = np.arange(lengths.sum())
-        ids[place + np.repeat(rows, lengths)] = self.ids[place + np.repeat(self.ends[known] - before, lengths)]
+        before = np.cumsum(lengths, dtype=np.int32) - lengths
+        source = np.arange(lengths.sum(), dtype=np.int32) + np.repeat(self.ends[known] - before, lengths)
+        # An end follows every text, so these places stay as they are.
+        inner = np.ones(len(ids), bool)
+        inner[np.cumsum(counts) - 1] = False
+        ids[inner] = self.ids[source]
         return ids, counts
 
 
