@@ -10,6 +10,8 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,64 +31,87 @@ KNOWN_WORDS = 2_000_000
 PLACED = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+#: A word of letters with punctuation behind it; the vocabulary cuts between the two.
+WORD_AND_POINT = r"^(?P<word>\p{L}+)(?P<point>[.,;:!?*%&$#)]*)$"
+
+
+def _joined(ids: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries ``wanted`` of a table in a row, and their lengths. ``ends[i]`` is where entry i begins."""
+    lengths = ends[wanted + 1] - ends[wanted]
+    before = np.cumsum(lengths, dtype=np.int32) - lengths
+    return ids[np.arange(lengths.sum(), dtype=np.int32) + np.repeat(ends[wanted] - before, lengths)], lengths
+
+
+def _ends(lengths: np.ndarray, first: int = 0) -> np.ndarray:
+    return np.concatenate([[first], first + np.cumsum(lengths)]).astype(np.int32)
+
+
 class WordTokens:
     """Token ids of whole texts, from those of their distinct words.
 
-    For byte-level vocabularies that drop ASCII white space and never join pieces across it."""
-
-    MARK = "\x01"  # one token that stands between words encoded together
+    For vocabularies that lower-case, drop white space and part letters from punctuation."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids[0]
+        whole, *parts = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Fine, thanks", "fine", ",", "thanks"))
+        if whole != sum(parts, []):
+            raise ValueError("this vocabulary keeps case or white space, or joins words and punctuation")
         self.forget()
 
     def forget(self) -> None:
         self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, self.kind), np.zeros(1, np.int32)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct words in a row, and the number of each."""
-        marked = pc.match_substring(words, self.MARK)
-        plain = words.filter(pc.invert(marked)).to_pylist()
-        together = [f" {self.MARK} ".join([*plain[i : i + 1_000], ""]) for i in range(0, len(plain), 1_000)]
-        found = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(together, add_special_tokens=False)]
-        alone = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(marked).to_pylist(), add_special_tokens=False)]
-        ids = np.concatenate([np.empty(0, self.kind), *found])
-        at = ids == self.mark
-        lengths = np.diff(np.flatnonzero(at), prepend=-1) - 1
-        return np.concatenate([ids[~at], *(np.array(a, self.kind) for a in alone)]), np.array([*lengths, *map(len, alone)], np.int32)
+        """Ids of words in a row, and the number of each. Their letters and punctuation are
+        encoded once each; plain lower-case letters need no normalising first."""
+        parts = pc.extract_regex(pc.ascii_lower(words), WORD_AND_POINT)
+        halves = pa.concat_arrays([pc.coalesce(pc.struct_field(parts, 0), words), pc.fill_null(pc.struct_field(parts, 1), "")])
+        coded = halves.dictionary_encode()
+        plain = pc.match_substring_regex(coded.dictionary, "^[a-z]+$")
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode_batch_fast
+        found = [[t.id for t in merge(w)] for w in coded.dictionary.filter(plain).to_pylist()]
+        found += [e.ids for e in encode(coded.dictionary.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter(chain.from_iterable(found), self.kind, int(lengths.sum()))
+        place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        ids, lengths = _joined(ids, _ends(lengths), place[coded.indices.to_numpy().reshape(2, -1).T.ravel()])
+        return ids, lengths.reshape(-1, 2).sum(axis=1)
 
     def learn(self, words: pa.Array) -> np.ndarray:
         """Places of ``words``, which are distinct, in the table of known words."""
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
-        if len(self.words) + len(new) > KNOWN_WORDS:
+        if len(self.words) + len(words) > KNOWN_WORDS:
             self.forget()
-            new = words
+        places = pc.index_in(words, self.words)
+        new, unknown = words.filter(places.is_null()), places.is_null().to_numpy(zero_copy_only=False)
+        places = pc.fill_null(places, 0).to_numpy().copy()
+        places[unknown] = len(self.words) + np.arange(len(new))
         ids, lengths = self._encode_words(new)
-        marked = pc.match_substring(new, self.MARK)
-        self.words = pa.concat_arrays([self.words, new.filter(pc.invert(marked)), new.filter(marked)])
+        self.words = pa.concat_arrays([self.words, new])
         self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int32)])
-        return pc.index_in(words, self.words).to_numpy()
+        self.ends = np.concatenate([self.ends, _ends(lengths, self.ends[-1])[1:]])
+        return places
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end``, and the number of each text."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy().astype(np.int32)
+        words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
         known = self.learn(words.dictionary)[words.indices.to_numpy()]
-        lengths = self.ends[known + 1] - self.ends[known]
+        found, lengths = _joined(self.ids, self.ends, known)
         counts = np.bincount(rows, lengths, len(texts)).astype(np.int64) + 1
-        ids = np.full(counts.sum(), end, self.kind)
-        before = np.cumsum(lengths, dtype=np.int32) - lengths
-        source = np.arange(lengths.sum(), dtype=np.int32) + np.repeat(self.ends[known] - before, lengths)
-        # An end follows every text, so these places stay as they are.
-        inner = np.ones(len(ids), bool)
+        inner = np.ones(counts.sum(), bool)
         inner[np.cumsum(counts) - 1] = False
-        ids[inner] = self.ids[source]
+        ids = np.full(len(inner), end, self.kind)
+        ids[inner] = found
         return ids, counts
 
 
+@lru_cache(1)
+def _word_tokens(vocabulary: str) -> WordTokens:
+    """A worker keeps its table of words from one task to the next."""
+    return WordTokens(vocabulary)
+
+
 def tokenise(docs: DataFrame, vocabulary: str, text: str, end: int) -> DataFrame:
     """Replaces ``text`` by chunks of token ids: ``turn`` (the chunk's number in its task),
     start, length, ids (whole numbers of the vocabulary's width) and doc_tokens."""
@@ -96,8 +121,8 @@ def tokenise(docs: DataFrame, vocabulary: str, text: str, end: int) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokens, turn = WordTokens(sent.value), TaskContext.get().partitionId()
-        for batch in text_slices(batches, text, 4_000_000):
+        tokens, turn = _word_tokens(sent.value), TaskContext.get().partitionId()
+        for batch in text_slices(batches, text):
             ids, counts = tokens.encode(batch.column(text), end)
             chunks = -(-counts // CHUNK_TOKENS)
             owner = np.repeat(np.arange(len(counts)), chunks)
