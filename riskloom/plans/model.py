@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom import presets as P
 from riskloom.ml import prepare
 from riskloom.ml.boosting import FEATURES, train_with_early_stopping
+from riskloom.ml.reload import score_in_new_process
 from riskloom.ml.scoring import ModelBundle, bundle_complete
 from riskloom.operators import metrics
 from riskloom.operators.drift import stability_index
@@ -70,8 +71,11 @@ def _latest_bundle(spark: SparkSession, root: str) -> str | None:
 
 def train_model(spark: SparkSession, source_dir: str) -> ModelBundle:
     """Trains the default model on the labelled feature rows and stores it with its
-    reports (classification report on the holdout and feature importances)."""
-    bundle_dir = f"{model_dir(spark, source_dir)}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:6]}"
+    reports (classification report on the holdout and feature importances). A run that
+    stopped part-way is continued."""
+    root = model_dir(spark, source_dir)
+    stopped = [n for n in fs.list_names(spark, root) if not bundle_complete(spark, f"{root}/{n}")]
+    bundle_dir = f"{root}/{stopped[-1] if stopped else f'v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:6]}'}"
     result = train_with_early_stopping(spark, holdout_split(spark, source_dir), bundle_dir)
     log.info("kept round %d of %d, holdout AUC %.5f", result.best_round, result.last_round, result.valid_auc)
     bundle = ModelBundle(spark, bundle_dir)
@@ -140,17 +144,23 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores the unlabelled rows with the model in memory and again with a copy loaded
-    from its folder; both columns must agree on every row."""
-    bundle = default_model(spark, source_dir)
+    """Scores the unlabelled rows with the model in memory and again in a new process that
+    knows only the model's folder; both columns must agree on every row."""
+    bundle, folder = default_model(spark, source_dir), run_dir(spark, "model-round-trip")
     rows = unlabelled_features(spark, source_dir).withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.checkpoint()
-    before = bundle.predict(rows, [P.CLIENT_ID, "_row"], "before")
-    reloaded = ModelBundle(spark, bundle.dir)
-    after = reloaded.predict(rows, ["_row"], "after")
+    rows.write.parquet(f"{folder}/rows")
+    before = bundle.predict(spark.read.parquet(f"{folder}/rows"), [P.CLIENT_ID, "_row"], "before")
+    score_in_new_process(spark, bundle.dir, f"{folder}/rows", f"{folder}/scores", ["_row"])
+    after = spark.read.parquet(f"{folder}/scores").withColumnRenamed("probability", "after")
     return before.join(after, "_row").select(P.CLIENT_ID, "before", "after")
 
 
+def score_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each feature pushed every scored application's log-odds of default up or down."""
+    bundle = default_model(spark, source_dir)
+    return bundle.explain(unlabelled_features(spark, source_dir), [P.CLIENT_ID])
+
+
 def score_applications(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores the unlabelled feature rows with the saved model, writes (id, probability)
     as CSV with a header and returns them; the probability is in ``TARGET``."""

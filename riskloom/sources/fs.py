@@ -12,6 +12,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_made: set[str] = set()
+
+
+def claim(path: str) -> str:
+    """Notes that this process is about to make the folder ``path``, and returns it."""
+    _made.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Removes a folder that this process made; leaves any other alone and returns False."""
+    if path not in _made:
+        return False
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+    _made.discard(path)
+    return True
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

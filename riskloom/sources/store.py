@@ -51,9 +51,19 @@ class TableStore:
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Stores ``df`` as the new content of ``name`` and returns the stored table."""
         version = f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(f"{self.root}/{name}/{version}")
+        df.write.parquet(fs.claim(f"{self.root}/{name}/{version}"))
         return self.read(name)
 
+    def remove_older(self, name: str, keep: int = 1) -> list[str]:
+        """Removes all versions of ``name`` but the newest ``keep``, current one included.
+
+        Readers of a kept version are not disturbed. Only folders that this process wrote are
+        removed; those of other processes are returned, for their owner to remove."""
+        base = f"{self.root}/{name}"
+        kept = self._versions(name)[-max(keep, 1) :]
+        older = [f"{base}/{v}" for v in fs.list_names(self.spark, base) if v.startswith("v") and kept and v < kept[0]]
+        return [folder for folder in older if not fs.remove_made(self.spark, folder)]
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 

@@ -6,21 +6,21 @@ columns are noise, and some values are missing or unseen at scoring time.
 
 from __future__ import annotations
 
-import os
-import subprocess
-import sys
+from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from riskloom.ml.boosting import FEATURES, train_with_early_stopping
 from riskloom.ml.prepare import stratified_split
-from riskloom.ml.scoring import ModelBundle
+from riskloom.ml.reload import score_in_new_process
+from riskloom.ml.scoring import ModelBundle, bundle_complete
 from riskloom.ml.trees import load_ensemble
 from riskloom.operators.metrics import roc_auc
+from riskloom.sources import fs
 
 PARAMS = {
     "learning_rate": 0.3,
@@ -47,7 +47,7 @@ def trained(spark, tmp_path_factory):
     rows = [(i, int(y), float(s), g, str(c)) for i, (y, s, g, c) in enumerate(zip(label, signal, noise_with_gaps, cat))]
     df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, signal double, noise double, kind string")
     folder = str(tmp_path_factory.mktemp("model"))
-    result = train_with_early_stopping(spark, stratified_split(df), folder, params=PARAMS, first_budget=8)
+    result = train_with_early_stopping(spark, stratified_split(df), folder, params=PARAMS, block_rounds=3)
     return df, result
 
 
@@ -84,25 +84,62 @@ def test_signal_ranks_first_and_importances_sum_to_one(spark, trained):
 
 
 def test_arrays_score_like_the_fitted_trees(spark, trained):
-    """The batch evaluator against the transform of the ensemble it was read from."""
+    """The batch evaluator against the transform of the saved trees."""
     df, result = trained
     bundle = ModelBundle(spark, result.bundle_dir)
-    fitted = GBTClassificationModel.load(f"{result.bundle_dir}/{bundle.meta['trees_dir']}")
-    ensemble = load_ensemble(spark, f"{result.bundle_dir}/{bundle.meta['trees_dir']}", list(fitted.treeWeights), PARAMS["max_depth"])
-    rows = fitted.transform(bundle.assemble(df)).select(vector_to_array(FEATURES).alias("x"), vector_to_array("probability")[1].alias("p")).collect()
-    margins = ensemble.margins(np.array([r.x for r in rows]))[:, -1]
-    assert np.allclose(1 / (1 + np.exp(-2 * margins)), [r.p for r in rows], rtol=0, atol=1e-12)
-
-
-RELOAD = """
-import sys
-from riskloom.ml.scoring import ModelBundle
-from riskloom.session import local_session
-
-spark = local_session(1, 1)
-folder, rows, out = sys.argv[1:]
-ModelBundle(spark, folder).predict(spark.read.parquet(rows), ["SK_ID_CURR"]).write.parquet(out)
-"""
+    block = bundle.meta["blocks"][0]
+    fitted = GBTRegressionModel.load(block["folder"])
+    rows = fitted.transform(bundle.assemble(df)).select(vector_to_array(FEATURES).alias("x"), "prediction").collect()
+    outputs = load_ensemble(spark, [block], block["rounds"]).outputs(np.array([r.x for r in rows]))
+    assert np.allclose(outputs @ np.array(fitted.treeWeights), [r.prediction for r in rows], rtol=0, atol=1e-12)
+
+
+def test_training_stops_with_its_block_and_resumes(spark, trained, scratch):
+    df, whole = trained
+    meta = ModelBundle(spark, whole.bundle_dir).meta
+    assert sum(b["rounds"] for b in meta["blocks"]) < whole.last_round + 3
+    split = stratified_split(df)
+    assert train_with_early_stopping(spark, split, scratch, params=PARAMS, block_rounds=3, max_blocks=1) is None
+    assert not bundle_complete(spark, scratch)
+    before = fs.list_names(spark, f"{scratch}/trees")
+    resumed = train_with_early_stopping(spark, split, scratch, params=PARAMS, block_rounds=3)
+    assert before[0] in fs.list_names(spark, f"{scratch}/trees")
+    assert (resumed.best_round, resumed.last_round) == (whole.best_round, whole.last_round)
+    curves = [[tuple(r) for r in ModelBundle(spark, d).curve().orderBy("iteration").collect()] for d in (scratch, whole.bundle_dir)]
+    assert curves[0] == curves[1]
+    # Once complete, the folder is only read.
+    assert train_with_early_stopping(spark, split, scratch, params=PARAMS) == resumed
+
+
+def test_contributions_are_shapley_values(spark, trained):
+    """Against the definition: averages over all orders in which features can be added."""
+    df, result = trained
+    bundle = ModelBundle(spark, result.bundle_dir)
+    rows = bundle.assemble(df.limit(12)).select("SK_ID_CURR", vector_to_array(FEATURES).alias("x")).collect()
+    trees = load_ensemble(spark, bundle.meta["blocks"], bundle.kept_round)
+    features, sources = bundle.meta["features"], bundle.meta["sources"]
+
+    def value(x, known, node):
+        if trees.left[node] < 0:
+            return trees.value[node]
+        children = trees.left[node], trees.right[node]
+        if sources[trees.feature[node]] in known:
+            return value(x, known, children[0 if trees.goes_left(x, np.array([node]))[0] else 1])
+        return sum(trees.rows[c] * value(x, known, c) for c in children) / trees.rows[node]
+
+    found = {}
+    for r in bundle.explain(df.limit(12), ["SK_ID_CURR"]).collect():
+        found.setdefault(r.SK_ID_CURR, {"base": r.base, "probability": r.probability})[r.feature] = r.contribution
+    for r in rows:
+        x, want = np.array([r.x]), dict.fromkeys(features, 0.0)
+        for order in permutations(features):
+            worth = [sum(value(x, order[:k], root) for root in trees.roots) for k in range(len(order) + 1)]
+            for k, f in enumerate(order):
+                want[f] += bundle.meta["step"] * (worth[k + 1] - worth[k]) / 6
+        got = found[r.SK_ID_CURR]
+        assert all(abs(got[f] - want[f]) < 1e-9 for f in features)
+        odds = got["base"] + sum(got[f] for f in features)
+        assert abs(odds - np.log(got["probability"] / (1 - got["probability"]))) < 1e-9
 
 
 def test_another_process_scores_with_the_saved_model(spark, trained, scratch):
@@ -113,11 +150,7 @@ def test_another_process_scores_with_the_saved_model(spark, trained, scratch):
     ).withColumn("TARGET", F.lit(None).cast("int"))
     rows.write.parquet(f"{scratch}/rows")
     before = {r.SK_ID_CURR: r.probability for r in ModelBundle(spark, result.bundle_dir).predict(rows, ["SK_ID_CURR"]).collect()}
-    # Only the folder reaches the new process: nothing of this session's Java side may leak into it.
-    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    command = [sys.executable, "-c", RELOAD, result.bundle_dir, f"{scratch}/rows", f"{scratch}/scores"]
-    subprocess.run(command, check=True, cwd=root, env=env, timeout=300)
+    score_in_new_process(spark, result.bundle_dir, f"{scratch}/rows", f"{scratch}/scores", ["SK_ID_CURR"])
     after = {r.SK_ID_CURR: r.probability for r in spark.read.parquet(f"{scratch}/scores").collect()}
     assert before == after
     assert before[1] == before[2]  # an unseen value counts as missing
