@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from riskloom.functions import is_missing, missing_to_null
-from riskloom.operators.ordered import exact_quantiles
+from riskloom.operators.describe import describe_tables
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -84,19 +84,20 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def describe_long(long_df: DataFrame, keys: list[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max of ``x`` per key."""
-    moments = [F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")]
-    found = exact_quantiles(long_df, keys, "x", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], moments)
-    return found.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+STATISTICS = "count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
 
 
 def numeric_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``describe_long`` of every numeric column; a table without rows gives counts of 0."""
-    columns = columns or numeric_columns(df)
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    found = names.join(describe_long(to_long(df, columns), ["column"]), "column", "left")
-    return found.withColumn("count", F.coalesce("count", F.lit(0)))
+    """count, mean, sample std, min, exact interpolated quartiles and max of every numeric
+    column; a table without rows gives counts of 0."""
+    rows = describe_tables({"": df}, {"": columns or numeric_columns(df)})
+    return df.sparkSession.createDataFrame(rows, f"column string, {STATISTICS}")
+
+
+def describe_all(tables: dict[str, DataFrame]) -> DataFrame:
+    """``numeric_describe`` of several tables in shared passes, with the table's name."""
+    rows = describe_tables(tables, {name: numeric_columns(df) for name, df in tables.items()})
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, f"table string, column string, {STATISTICS}")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.profile import missing_counts, numeric_columns, string_columns, to_long
+from riskloom.operators.profile import missing_counts, numeric_columns, string_columns
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -138,11 +138,3 @@ def column_dictionary_coverage(tables: dict[str, DataFrame], dictionary: DataFra
         "left",
     )
     return joined.select(columns["table"], columns["column"], F.coalesce(F.col("_hit"), F.lit(False)).alias("documented"))
-
-
-def long_numeric(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, column, x) over every numeric column of every table, NaN as null."""
-    return union_all(
-        [to_long(df, numeric_columns(df)).select(F.lit(name).alias("table"), "column", "x") for name, df in tables.items()
-         if numeric_columns(df)]
-    )

@@ -185,7 +185,7 @@ def column_dictionary_coverage(spark: SparkSession, source_dir: str) -> DataFram
 
 def raw_numeric_describe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics of every numeric column of every raw table."""
-    return prof.describe_long(qual.long_numeric(raw_tables(spark, source_dir, P.DATA_TABLES)), ["table", "column"])
+    return prof.describe_all(raw_tables(spark, source_dir, P.DATA_TABLES))
 
 
 def approx_distinct_clients(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
