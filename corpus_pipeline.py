@@ -18,22 +18,27 @@ from riskloom.llm.decontaminate import contaminated
 from riskloom.llm.mixing import mix
 from riskloom.llm.quality import score_quality
 from riskloom.llm.queries import CURRICULUM, MAX_BITS, QUALITY_THRESHOLD, SHARDS, SHINGLE_WORDS, WORDS, text_size
-from riskloom.llm.sharding import shard_by_bytes
+from riskloom.llm.sharding import shard_in_order
 from riskloom.llm.simhash import near_duplicates
 from riskloom.sources.tables import read_table
 
 
 def _identified(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Adds a key that is never null: the id, or a hash of the text."""
+    """Adds a key that tells apart documents without an id and different texts under one id."""
     key = fresh_name(docs, "document_key")
-    return docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text"))), key
+    return docs.withColumn(key, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))), key
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier, learned from all labels, scores below 0.3."""
+    """Drops documents that the quality classifier, learned from all labels, scores below 0.3.
+
+    Labels are found by id. Null and empty texts are scored like others; rows that repeat go
+    or stay together, and another text under the same id is judged by itself."""
     keyed, key = _identified(docs)
-    labels = read_table(spark, source_dir, "labels").select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
-    scores = score_quality(keyed, labels, key=key, text="text")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    known = docs.select("doc_id", F.xxhash64("text").alias("content")).join(labels, "doc_id")
+    known = known.select(F.struct(F.col("doc_id").alias("id"), "content").alias("key"), "label")
+    scores = score_quality(keyed, known, key=key, text="text")
     rejected = stored(scores.where(F.col("score") < QUALITY_THRESHOLD).select(key).distinct(), "rejected-documents")
     return keyed.join(rejected, key, "left_anti").select(*docs.columns)
 
@@ -41,16 +46,19 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document with the smallest id, then text hash, of every group of near-duplicates.
 
-    Different texts under one id are documents of their own."""
+    Different texts under one id are documents of their own; rows that repeat leave one. Null
+    and empty texts have equal fingerprints and so form one group."""
     keyed, key = _identified(docs)
-    keyed = keyed.withColumn(key, F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("content")))
     groups = near_duplicates(keyed, key=key, text="text", words=SHINGLE_WORDS, max_bits=MAX_BITS)
     kept = stored(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "kept-documents")
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
+    """Drops documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none. Rows that repeat go or stay together, and another text
+    under the same id is judged by itself."""
     keyed, key = _identified(docs)
     items = read_table(spark, source_dir, "benchmark")
     leaks = stored(contaminated(keyed, items, key=key, text="text", item_key="item_id", item_text="text").select(key), "leaked-documents")
@@ -58,17 +66,25 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until sources meet their weights, in training order."""
+    """Repeats or leaves out documents until sources meet their weights, in training order.
+
+    Texts without words take nothing from a target, so they come as often as their source is
+    taken whole. Rows that repeat are documents of their own."""
     size = fresh_name(docs, "words")
     sized = docs.withColumn(size, F.regexp_count("text", F.lit(WORDS)))
     return mix(sized, CURRICULUM, size=size, source="source", tie="doc_id").select(*docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Adds ``shard`` and ``slot``: eight shards of near equal bytes."""
-    size, content = fresh_name(docs, "bytes"), fresh_name(docs, "content")
-    sized = docs.withColumns({size: text_size(), content: F.xxhash64("text")})
-    return shard_by_bytes(sized, SHARDS, size=size, group=content, tie="doc_id").drop(size, content)
+    """Adds ``shard`` and ``slot``: eight shards of near equal bytes that keep the order of
+    ``docs``, so that reading them one after the other follows the curriculum.
+
+    That order is the place of each row in the stored files. Repeated rows and null or empty
+    texts are placed like others."""
+    size, file, row = (fresh_name(docs, c) for c in ("bytes", "file", "row"))
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.select("*", text_size().alias(size), number.alias(file), F.col("_metadata.row_index").alias(row))
+    return shard_in_order(placed, SHARDS, size=size, file=file, row=row).drop(size)
 
 
 STAGES = [
