@@ -34,7 +34,8 @@ END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for the
 SWEEPS, BURN_IN, SEED = 3, 1, 11
 STRENGTH = 1.0
 EXACT = 24  # customers of one cell that are seated in a single exact draw
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 16_000_000
+SCORE_STEP = 1e-4  # scores of single words travel in steps of this size
 WORD, CONTEXT = 0, 1
 
 
@@ -103,6 +104,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).reshape(-1).view(kind)
 
 
+def _packed_names(hashes: np.ndarray) -> bytes:
+    """Rising hashes, by their distances."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_names(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _runs(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values start."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
@@ -142,7 +152,11 @@ def seat(rng: np.random.Generator, customers: np.ndarray, others: np.ndarray, pa
 
     ``others`` are the restaurant's tables with other words. Up to EXACT customers, the
     number of tables is drawn from its exact conditional distribution. Further customers
-    sit down in blocks of a sixteenth of those seated, each block under one probability."""
+    sit down in blocks of a sixteenth of those seated, each block under one probability and
+    without regard to later ones. That gives frequent cells more tables than the exact
+    distribution: often less than a fifth more, but two to four times as many where a busy
+    restaurant expects few. What the surplus takes from the cell's own count is mostly below
+    3% of it, and was 22% in the worst case measured."""
     tables = np.minimum(customers, 1.0)
     ways = _partition_weights(discount)
     first = np.minimum(customers, EXACT).astype(int)
@@ -166,8 +180,8 @@ class Block:
 
     def __init__(self, number: int, side: int, messages: list[tuple]):
         self.number, self.side, self.messages = number, side, sorted(messages, key=lambda m: m[0])
-        words = [np.repeat(np.frombuffer(m[2], np.uint64), _unpacked(m[3], np.uint32)) for m in self.messages]
-        contexts = [np.frombuffer(m[4], np.uint64)[_unpacked(m[5], np.uint32)] for m in self.messages]
+        words = [np.repeat(_unpacked_names(m[2]), _unpacked(m[3], np.uint32)) for m in self.messages]
+        contexts = [_unpacked_names(m[4])[_unpacked(m[5], np.uint32)] for m in self.messages]
         names = [np.unique(np.concatenate(x), return_inverse=True) for x in (words, contexts)]
         self.names = [n for n, _ in names]  # hashes of words and of contexts
         keys, self.places = np.unique(names[WORD][1] * len(self.names[CONTEXT]) + names[CONTEXT][1], return_inverse=True)
@@ -188,7 +202,7 @@ class Block:
 
     def tell(self, kind: int, chosen: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple]]:
         for owner, places in self.owners(kind, chosen):
-            yield owner, (kind, self.number, self.names[kind][places].tobytes(), _packed(np.stack([c[places] for c in columns]).astype(np.int64)))
+            yield owner, (kind, self.number, _packed_names(self.names[kind][places]), _packed(np.stack([c[places] for c in columns]).astype(np.int64)))
 
     def hear(self, kind: int, chosen: np.ndarray, answers: dict, sweep: int, into: np.ndarray) -> np.ndarray:
         """``into`` with the columns of the chosen words or contexts replaced by their owners' sums."""
@@ -257,7 +271,7 @@ def _owned(records: Iterator[tuple], history: list[Totals]) -> Iterator[tuple[in
     for kind, messages in enumerate(told):
         if not messages:
             continue
-        names = [np.frombuffer(m[1], np.uint64) for m in messages]
+        names = [_unpacked_names(m[1]) for m in messages]
         known, places = np.unique(np.concatenate(names), return_inverse=True)
         columns = np.concatenate([_unpacked(m[2], np.int64).reshape(-1, len(n)) for m, n in zip(messages, names)], axis=1)
         sums = np.stack([np.bincount(places, weights=c) for c in columns])
@@ -309,11 +323,12 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
 
     Null and empty texts are a lone end token, a null training flag is false, and repeated
     rows are learned from and scored each. With nothing to learn from, all words are the
-    unknown word. ``docs`` must give the same rows in the same order when read twice, as
+    unknown word. The number of input partitions sets how the work is dealt and thereby the
+    random draws, so another partitioning gives slightly different scores. ``docs`` must give the same rows in the same order when read twice, as
     files do; a difference is found and raised."""
     flag = F.coalesce(F.col(training), F.lit(False)).alias("training")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), flag)
-    side = math.ceil(2 * math.sqrt(max(1, rows.rdd.getNumPartitions())))  # the grid follows the size of the input
+    side = math.ceil(math.sqrt(2 * max(1, rows.rdd.getNumPartitions())))  # the grid follows the size of the input
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, chunk in _chunks(batches, side):
@@ -324,7 +339,7 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
                 runs = _runs(words)
                 spans = np.diff(np.append(runs, len(words))).astype(np.uint32)
                 contexts, places = np.unique(chunk.contexts[start:stop], return_inverse=True)
-                told.append({"block": int(chunk.blocks[start]), "chunk": number, "stamp": stamp, "words": words[runs], "spans": _packed(spans), "contexts": contexts, "places": _packed(places.astype(np.uint32)), "counts": _packed(chunk.counts[start:stop])})
+                told.append({"block": int(chunk.blocks[start]), "chunk": number, "stamp": stamp, "words": _packed_names(words[runs]), "spans": _packed(spans), "contexts": _packed_names(contexts), "places": _packed(places.astype(np.uint32)), "counts": _packed(chunk.counts[start:stop])})
             yield _rows(told)
 
     def dealt(records: RDD) -> RDD:
@@ -356,11 +371,11 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
             if sweep >= BURN_IN:
                 new = (STRENGTH + totals.discount * context_tables[context]) * history[sweep + 1].root(*root)[word]
                 likely += (block.count - totals.discount * tables + new) / (STRENGTH + customers[context])
-        scores = np.log10(likely / (SWEEPS - BURN_IN)).astype(np.float32)[block.places]
+        scores = np.rint(np.log10(likely / (SWEEPS - BURN_IN)) / SCORE_STEP).astype(np.int32)[block.places]
         start = 0
         for chunk, stamp, words, spans, *_ in block.messages:
             stop = start + int(_unpacked(spans, np.uint32).sum())
-            counts = seen[np.searchsorted(block.names[WORD], np.frombuffer(words, np.uint64))].astype(np.int64)
+            counts = seen[np.searchsorted(block.names[WORD], _unpacked_names(words))].astype(np.int64)
             yield chunk, stamp, block.number, _packed(scores[start:stop]), _packed(counts), bytes(spans)
             start = stop
 
@@ -377,7 +392,7 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
         parts = sorted(right.to_pylist(), key=lambda r: r["block"])
         if any(p["stamp"] != own["stamp"] for p in parts):
             raise ValueError("the documents changed between two readings; store them before scoring")
-        scores = np.concatenate([_unpacked(p["scores"], np.float32) for p in parts]).astype(float)
+        scores = np.concatenate([_unpacked(p["scores"], np.int32) for p in parts]) * SCORE_STEP
         seen = np.concatenate([np.repeat(_unpacked(p["seen"], np.int64), _unpacked(p["spans"], np.uint32)) for p in parts])
         tokens, sizes = _unpacked(own["tokens"], np.uint32), np.frombuffer(own["sizes"], np.int64)
         starts = np.cumsum(sizes) - sizes
