@@ -14,13 +14,13 @@ PART = "struct<kind:string,text:string,ref:string,units:long>"
 
 
 def escape(text: Column) -> Column:
-    """Puts a tilde into every ``<|`` of a text, and one more where tildes stand already,
-    so that no text can hold a control string. Other characters stay as they are."""
-    return F.regexp_replace(text, r"<(~*)\|", r"<~$1|")
+    """Puts a tilde after every ``<``, so that no text can hold a control string, also not
+    one that is spread over several parts. Other characters stay as they are."""
+    return F.replace(text, F.lit("<"), F.lit("<~"))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<~(~*)\|", r"<$1|")
+    return F.replace(text, F.lit("<~"), F.lit("<"))
 
 
 def text_part(text: Column) -> Column:
@@ -35,7 +35,9 @@ def _visit(part: Column, place: Column, tokens: Mapping[str, int]) -> Column:
     rate = F.lit(0)
     for name, each in tokens.items():
         rate = F.when(kind == name, each).otherwise(rate)
-    placeholder = F.concat(F.lit("<|"), escape(kind), F.lit(":"), place.cast("string"), F.lit("|>"))
+    # A kind must not end its placeholder early.
+    named = F.replace(escape(kind), F.lit("|>"), F.lit("|~>"))
+    placeholder = F.concat(F.lit("<|"), named, F.lit(":"), place.cast("string"), F.lit("|>"))
     return F.struct(
         (kind != "text").alias("attached"),
         F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder).alias("shown"),

@@ -126,18 +126,19 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str, text: str, item_ke
     def unfold(table: DataFrame, *names: str) -> DataFrame:
         return table.select("key", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("key", "s.seeds", "s.places").toDF(*names)
 
-    # The same seed at the same relative place needs one look, however often it hits.
+    # The same seed at the same relative place needs one look, however often it hits. A text
+    # is attached once for each item it may hold, not for every place.
     met = unfold(hits, "key", "seed", "at").join(unfold(tests, "item", "seed", "item_at"), "seed")
-    shifts = met.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    shifts = met.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).groupBy("key", "item").agg(F.collect_set("shift").alias("shifts"))
     laid = shifts.join(hits.select("key", F.col("words").alias("text_words")), "key").join(tests.select(F.col("key").alias("item"), F.col("words").alias("item_words")), "item")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for r in batch.to_pylist():
-                item = np.frombuffer(r["item_words"], np.uint64)
-                equal, whole = _overlap(np.frombuffer(r["text_words"], np.uint64), item, r["shift"])
-                if whole or equal >= min_words:
+                words, item = (np.frombuffer(r[side], np.uint64) for side in ("text_words", "item_words"))
+                looks = (_overlap(words, item, shift) for shift in r["shifts"])
+                if equal := max((n for n, whole in looks if whole or n >= min_words), default=0):
                     found.append((r["key"], r["item"], equal))
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, [batch.schema.field("key"), batch.schema.field("item"), pa.field("n", pa.int64())])], names=["key", "item", "matched_words"])

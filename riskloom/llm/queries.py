@@ -48,8 +48,8 @@ def sharding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in eight shards of near equal bytes."""
     docs = read_table(spark, source_dir, "documents")
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    rows = docs.select("doc_id", text_size().alias("size"), crc.alias("text_crc32"), F.xxhash64("text").alias("content"))
-    return shard_by_bytes(rows, SHARDS, size="size", group="content", tie="doc_id").select(
+    rows = docs.select("doc_id", text_size().alias("size"), crc.alias("text_crc32"), F.xxhash64("text").alias("content"), F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place"))
+    return shard_by_bytes(rows, SHARDS, size="size", group="content", tie="doc_id", row="place").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -26,6 +26,7 @@ HEADERS = {
     "type": "WARC-Type", "record_id": "WARC-Record-ID", "uri": "WARC-Target-URI",
     "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest",
 }
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BATCH_BYTES = 8_000_000
 
@@ -186,6 +187,8 @@ def _record(row: dict) -> bytes:
     lines = ["WARC/1.1", f"WARC-Date: {now}", "Content-Type: application/http; msgtype=response"]
     # A line break inside a value would end its header.
     lines += [f"{header}: {' '.join(row[column].split())}" for column, header in HEADERS.items() if row[column] is not None]
+    if row["type"] == "revisit":
+        lines.append(f"WARC-Profile: {IDENTICAL_PAYLOAD}")
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -226,13 +229,17 @@ def page_records(pages: DataFrame, page_id: str, url: str, html: str, revisit_by
 def archive_report(spark: SparkSession, path: str) -> DataFrame:
     """Reads page archives back: id, payload size and digest, type and the page referred to.
 
-    Sizes and digests are those of the payloads as read; a revisit has its response's."""
+    Sizes and digests are those of the payloads as read; a revisit has its response's, which
+    is found by id and digest, so pages that share an id keep their own."""
     def number(column: str):
         return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
     records = spark.read.format("warc").load(path)
     found = records.where("type = 'response'").select("record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     found = stored(found, "archive-responses")
-    again = records.where("type = 'revisit'").select(F.col("record_id").alias("own_id"), F.col("refers_to").alias("record_id")).join(found, "record_id")
+    known = found.dropDuplicates(["record_id", "payload_digest"])
+    again = records.where("type = 'revisit'").select(
+        F.col("record_id").alias("own_id"), F.col("refers_to").alias("record_id"), F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"))
+    again = again.join(known, ["record_id", "payload_digest"])
     responses = found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
     return responses.unionByName(again.select(number("own_id").alias("page_id"), "payload_bytes", "payload_digest", F.lit("revisit").alias("record_type"), number("record_id").alias("refers_to")))

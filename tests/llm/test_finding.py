@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -91,6 +93,13 @@ def test_benchmark_items_with_words_replaced_anywhere(spark):
     assert found == {i: (1, 13) for i in range(105)} | {105: (2, 45), 106: (2, 18)}
 
 
+def test_texts_that_repeat_a_word(spark):
+    """One word 60,000 times over, as a text and 30 times as an item: every place is a hit."""
+    docs = spark.createDataFrame([(1, "same " * 60_000), (2, "same " * 20 + "other words"), (3, "other words")], "id int, text string")
+    items = spark.createDataFrame([(7, "same " * 30)], "item int, body string")
+    assert {tuple(r) for r in contaminated(docs, items, "id", "text", "item", "body").collect()} == {(1, 1, 7, 30), (2, 1, 7, 20)}
+
+
 def test_top_k_equals_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = (draw.normal(size=(700, 12)) * draw.exponential(40, (700, 1))).astype(int)
@@ -122,5 +131,18 @@ def test_archives_hold_what_was_written(spark, scratch):
         back = spark.read.format("warc").load(f"{scratch}/{kind}")
         picked = back.where("record_id = '<urn:page:7>' and type = 'response'").collect()
         assert [bytes(r.payload).decode() for r in picked] == [long] and picked[0].uri == "http://a/7 b"
+    assert b"WARC-Profile: http" in b"".join(p.read_bytes() for p in Path(f"{scratch}/none").glob("*.warc"))
     records.limit(0).write.format("warc").mode("append").save(f"{scratch}/empty")
     assert archive_report(spark, f"{scratch}/empty").count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_own_payload(spark, scratch):
+    register(spark)
+    first, second = "a" * 1000, "b" * 1200
+    pages = [(1, first), (1, second), (1, second), (2, first), (3, second), (3, "short")]
+    rows = spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in pages], "id int, url string, html string")
+    page_records(rows, "id", "url", "html").write.format("warc").mode("append").save(f"{scratch}/shared")
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in archive_report(spark, f"{scratch}/shared").collect()]
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    refers = {(1, first): 2, (1, second): 3}
+    assert sorted(found, key=str) == sorted(((i, digest(h), refers.get((i, h))) for i, h in pages), key=str)
