@@ -133,7 +133,7 @@ def agg_bureau(bureau: DataFrame, key: str = P.CLIENT_ID) -> DataFrame:
     return entity_aggregate(bureau, key, bureau_measures())
 
 
-def bureau_balance_per_loan(bureau_balance: DataFrame, loan_key: str = P.BUREAU_ID) -> DataFrame:
+def bureau_balance_per_loan(bureau_balance: DataFrame, loan_key: str | list[str] = P.BUREAU_ID) -> DataFrame:
     """Month counts per bureau loan: the map-side summary used below the bridge join.
 
     Counts are additive, so per-loan partial counts (from any subset of the months)
@@ -148,18 +148,18 @@ def bureau_balance_per_loan(bureau_balance: DataFrame, loan_key: str = P.BUREAU_
 
 
 def bureau_balance_from_loan_counts(
-    bureau: DataFrame, per_loan: DataFrame, key: str = P.CLIENT_ID, loan_key: str = P.BUREAU_ID
+    bureau: DataFrame, per_loan: DataFrame, key: str = P.CLIENT_ID, loan_key: str = P.BUREAU_ID, by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Client totals from per-loan month counts, through the bureau's loan-to-client rows.
 
     Every bureau row of a loan counts that loan's months once (repeated parent rows
     multiply, as a plain join of months to loans would); months of unknown loans drop
-    out in the inner join.
+    out in the inner join. ``by`` names further columns of ``per_loan`` to group by.
     """
     pairs = bureau.select(key, loan_key).join(per_loan, loan_key, "inner")
     months = F.sum("loan_months")
     overdue = F.sum("loan_overdue")
-    return pairs.groupBy(key).agg(
+    return pairs.groupBy(key, *by).agg(
         months.alias("bureau_months"),
         F.sum("loan_closed").alias("closed_months"),
         overdue.alias("overdue_months"),

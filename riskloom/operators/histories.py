@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom import presets as P
 from riskloom.functions import count_rows, count_true
+from riskloom.operators import features
 
+WINDOWS = {12: 365, 24: 730}  # months and days of the windows of recent history
 SHORT_BY = 0.005  # an instalment is short if more than this is missing
 
 
@@ -86,3 +88,60 @@ def history_before_decision(previous: DataFrame, bureau: DataFrame, installments
         F.try_divide("amount", "amounts").alias("avg_credit_amount"),
         "payments_count", F.try_divide("delay", "delays").alias("avg_days_late"), "late_count",
     )
+
+
+def recent_histories(tables: dict[str, DataFrame], windows: dict[int, int] = WINDOWS) -> DataFrame:
+    """All thirty-one history features over recent rows only: one row per client and window.
+
+    ``windows`` maps each window's length in months to its length in days; monthly tables
+    are cut by months, dated ones by days, and rows without a date are never recent. A
+    bureau month counts by its own age, however old its loan is. Clients without anything
+    recent in a window have no row; features of a table without recent rows are null.
+
+    Every table is read once. A row is repeated for each window that holds it before the
+    partial aggregation, so only client totals are shuffled, also when they are put side
+    by side: they are stacked and grouped once instead of joined table by table."""
+
+    def recent(name: str, age: str, lengths: dict[int, int]) -> DataFrame:
+        held = F.array_compact(F.array(*[F.when(F.col(age) >= -length, F.lit(months)) for months, length in lengths.items()]))
+        return tables[name].withColumn("months", F.explode(held))
+
+    by_month = {months: months for months in windows}
+    key = [P.CLIENT_ID, "months"]
+    loan_months = features.bureau_balance_per_loan(recent(P.BUREAU_BALANCE, "MONTHS_BALANCE", by_month), [P.BUREAU_ID, "months"])
+    blocks = [
+        features.agg_previous(recent(P.PREVIOUS, "DAYS_DECISION", windows), key),
+        features.agg_bureau(recent(P.BUREAU, "DAYS_CREDIT", windows), key),
+        features.bureau_balance_from_loan_counts(tables[P.BUREAU], loan_months, by=("months",)),
+        features.agg_credit_card(recent(P.CREDIT_CARD, "MONTHS_BALANCE", by_month), key),
+        features.agg_installments(recent(P.INSTALLMENTS, "DAYS_INSTALMENT", windows), key),
+        features.agg_pos_cash(recent(P.POS_CASH, "MONTHS_BALANCE", by_month), key),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), blocks)
+    # Each feature comes from one block, so at most one of the grouped values is not null.
+    return stacked.groupBy(*key).agg(*[F.max(c).alias(c) for c in stacked.columns if c not in key])
+
+
+def first_arrears_curves(previous: DataFrame, pos_cash: DataFrame, credit_card: DataFrame) -> DataFrame:
+    """How long loans stay clean: the Kaplan-Meier estimate per contract type.
+
+    A loan's months on book count from its first monthly balance. It leaves the curve in the
+    month of its first days past due, or, if it has none, in its last known month. One row
+    per contract type and month in which loans leave: at_risk (loans that leave then or
+    later), first_arrears (those past due for the first time) and clean_share (the estimated
+    share never past due up to then). Loans without an application have a null type; balances
+    without a month are left out; repeated rows change nothing."""
+    months = [t.select(P.PREV_ID, "MONTHS_BALANCE", "SK_DPD") for t in (pos_cash, credit_card)]
+    month, late = F.col("MONTHS_BALANCE"), F.col("SK_DPD") > 0
+    loans = months[0].union(months[1]).where(month.isNotNull()).groupBy(P.PREV_ID).agg(
+        F.min(month).alias("start"), F.max(month).alias("last"), F.min(F.when(late, month)).alias("arrears")
+    )
+    types = previous.groupBy(P.PREV_ID).agg(F.min("NAME_CONTRACT_TYPE").alias("contract_type"))
+    leaving = loans.join(types, P.PREV_ID, "left").groupBy(
+        "contract_type", (F.coalesce("arrears", "last") - F.col("start")).cast("long").alias("month_on_book")
+    ).agg(count_rows().alias("leave"), F.count("arrears").alias("first_arrears"))
+    # From here on there is one row per type and month.
+    order = Window.partitionBy("contract_type").orderBy("month_on_book")
+    at_risk = F.sum("leave").over(order.rowsBetween(0, Window.unboundedFollowing))
+    stay = F.product(1 - F.col("first_arrears") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return leaving.withColumn("at_risk", at_risk).select("contract_type", "month_on_book", "at_risk", "first_arrears", stay.alias("clean_share"))

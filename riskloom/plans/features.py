@@ -129,6 +129,16 @@ def history_before_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     return histories.history_before_decision(*raw_tables(spark, source_dir, names).values())
 
 
+def client_history_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History features of every client over the last 12 and the last 24 months."""
+    return histories.recent_histories(raw_tables(spark, source_dir, P.DATA_TABLES))
+
+
+def first_arrears_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans never past due by month on book, per contract type."""
+    return histories.first_arrears_curves(*raw_tables(spark, source_dir, [P.PREVIOUS, P.POS_CASH, P.CREDIT_CARD]).values())
+
+
 def client_features_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All thirty-one history features per application row, without zero filling."""
     tables = raw_tables(spark, source_dir, P.DATA_TABLES)

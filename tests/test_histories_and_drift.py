@@ -6,7 +6,7 @@ import math
 
 from riskloom.operators import metrics
 from riskloom.operators.drift import stability_index
-from riskloom.operators.histories import earlier_loan_record, history_before_decision
+from riskloom.operators.histories import earlier_loan_record, first_arrears_curves, history_before_decision
 from tests.helpers import close
 
 PREVIOUS = "SK_ID_PREV long, SK_ID_CURR long, DAYS_DECISION long, NAME_CONTRACT_STATUS string, AMT_CREDIT double"
@@ -43,6 +43,16 @@ def test_history_counts_only_earlier_days(spark):
     assert got == {1: first, 2: first, 3: (2, 1, 20.0, 3, 1, 7.0, 1, 2.0, 1), 4: (0, 0, None, 0, 0, None, 0, None, 0)}
 
 
+def test_arrears_curves_count_loans_observed_only_briefly(spark):
+    previous = spark.createDataFrame([(i, "Cash") for i in (1, 2, 3, 4, 1)], "SK_ID_PREV long, NAME_CONTRACT_TYPE string")
+    pos = [(1, -9, 0), (1, -8, 5), (1, -7, 0), (2, -3, 0), (2, -1, 0), (3, -6, 0), (3, -3, 2), (4, -1, None), (5, -2, 1)]
+    fields = "SK_ID_PREV long, MONTHS_BALANCE long, SK_DPD long"
+    months, card = spark.createDataFrame(pos + pos, fields), spark.createDataFrame([(2, -2, 0), (5, None, 3)], fields)
+    got = {tuple(r)[:4]: r.clean_share for r in first_arrears_curves(previous, months, card).collect()}
+    assert {k: round(v, 9) for k, v in got.items()} == {
+        ("Cash", 0, 4, 0): 1.0, ("Cash", 1, 3, 1): round(2 / 3, 9), ("Cash", 2, 2, 0): round(2 / 3, 9), ("Cash", 3, 1, 1): 0.0, (None, 0, 1, 1): 0.0}
+
+
 def test_stability_index(spark):
     fields = "x double, s string, gone int"
     old = spark.createDataFrame([(float(i), "a" if i <= 5 else None, None) for i in range(1, 11)], fields)

@@ -28,6 +28,8 @@ JOBS = {
     "earlier_loan_record": jobs.earlier_loan_record,
     "history_before_decision": jobs.history_before_decision,
     "delinquency_roll_rates": jobs.delinquency_roll_rates,
+    "client_history_windows": jobs.client_history_windows,
+    "first_arrears_curves": jobs.first_arrears_curves,
     "client_features_all": jobs.client_features_all,
     "row_count_audit": jobs.row_count_audit,
     "table_shape": profile_jobs.table_shape,
