@@ -3,7 +3,8 @@
 STAGES lists the stages in order. Each takes the documents that the one before it kept
 (doc_id, text, lang, source, n_chars and any further columns) and the folder of tables,
 and returns documents again; the last adds each row's shard and slot. ``run`` applies all
-of them, storing the result of each in the shared folder.
+of them, storing the result of each in the shared folder. Keys of kept or rejected documents
+meet the documents in a shuffle, as a broadcast of them would fill the driver's memory.
 
 Null and empty texts, null ids and repeated rows are allowed at every stage. A document
 without an id is known by its text."""
@@ -40,7 +41,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     known = known.select(F.struct(F.col("doc_id").alias("id"), "content").alias("key"), "label")
     scores = score_quality(keyed, known, key=key, text="text")
     rejected = stored(scores.where(F.col("score") < QUALITY_THRESHOLD).select(key).distinct(), "rejected-documents")
-    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
+    return keyed.join(rejected.hint("merge"), key, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     keyed, key = _identified(docs)
     groups = near_duplicates(keyed, key=key, text="text", words=SHINGLE_WORDS, max_bits=MAX_BITS)
     kept = stored(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "kept-documents")
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    return keyed.join(kept.hint("merge"), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

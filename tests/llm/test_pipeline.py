@@ -65,3 +65,9 @@ def test_a_whole_run(spark, source):
     found = pipeline.run(spark, folder)
     assert {"shard", "slot"} <= set(found.columns)
     assert {r.doc_id for r in found.collect()} <= {r[0] for r in rows if r[0] % 2}
+
+
+def test_kept_documents_are_not_sent_through_the_driver(spark, source, capsys):
+    folder, rows, fields, _ = source
+    pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, fields), folder).explain()
+    assert "Broadcast" not in capsys.readouterr().out
