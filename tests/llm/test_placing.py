@@ -9,8 +9,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import queries
 from riskloom.llm.chat import PART, chat_digests, format_chats, read_chats
-from riskloom.llm.mixing import mix, plan_mix
+from riskloom.llm.mixing import mix, plan_mix, training_stream
 from riskloom.llm.sharding import shard_by_bytes
 from riskloom.llm.token_counts import count_tokens
 
@@ -120,3 +121,13 @@ def test_token_counts_equal_the_library(spark):
         assert r.n_tokens == len(library.encode(texts[r.id] or "", add_special_tokens=False)), texts[r.id]
         assert r.n_bytes == len((texts[r.id] or "").encode())
     assert count_tokens(rows.limit(0), path, text="text").count() == 0
+
+
+def test_words_taken_are_counted_in_the_sorted_stream(spark, scratch, monkeypatch):
+    spark.range(60).selectExpr("id as doc_id", "repeat('word ', cast(id % 7 as int)) as text", "concat('s', id % 3) as source").write.parquet(f"{scratch}/documents.parquet")
+    streams = []
+    monkeypatch.setattr(queries, "training_stream", lambda plan, tie: streams.append(training_stream(plan, tie)) or streams[-1])
+    rows = queries.source_mix(spark, scratch).collect()
+    times = [r.position for r in streams[0].collect()]
+    assert times == sorted(times) == sorted(t for r in rows for t in r.positions)
+    assert len(rows) == 60 and all(r.taken == r["size"] * len(r.positions) for r in rows)
