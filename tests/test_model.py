@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.boosting import FEATURES, train_with_early_stopping
 from riskloom.ml.prepare import stratified_split
-from riskloom.ml.reload import score_in_new_process
+from riskloom.ml.reload import own_environment, score_in_new_process
 from riskloom.ml.scoring import ModelBundle, bundle_complete
 from riskloom.ml.trees import load_ensemble
 from riskloom.operators.metrics import roc_auc
@@ -155,3 +155,9 @@ def test_another_process_scores_with_the_saved_model(spark, trained, scratch):
     assert before == after
     assert before[1] == before[2]  # an unseen value counts as missing
     assert before[3] == before[4]
+
+
+def test_a_new_process_knows_where_spark_is_installed():
+    found = own_environment({"SPARK_HOME": "/opt/spark", "PYSPARK_GATEWAY_PORT": "1", "PYTHONPATH": "/lib"})
+    assert found["SPARK_HOME"] == "/opt/spark" and "PYSPARK_GATEWAY_PORT" not in found
+    assert found["PYTHONPATH"].endswith(":/lib")
