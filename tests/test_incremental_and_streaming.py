@@ -73,6 +73,18 @@ def test_stream_bureau_balance_against_static_loans(spark, scratch):
     assert rows_match(got.collect(), want.collect())
 
 
+@pytest.mark.parametrize("table", [P.INSTALLMENTS])
+def test_stream_aggregates_take_many_files_at_once(spark, scratch, table):
+    t = cases.warehouse(spark)
+    _drop_files(t[table], f"{scratch}/in")
+    store = SnapshotStore(spark, f"{scratch}/state")
+    job = {P.INSTALLMENTS: aggregates.stream_installments, P.POS_CASH: aggregates.stream_pos_cash}
+    loans = [t[P.BUREAU]] if table == P.BUREAU_BALANCE else []
+    run = job.get(table, aggregates.stream_bureau_balance)
+    run(spark, f"{scratch}/in", t[table].schema, *loans, store, f"{scratch}/ck", files_per_batch=3)
+    assert len(store.state()["batches"]) == 1
+
+
 def test_stream_ingest_takes_each_file_once(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k long, v string")
     rows.coalesce(1).write.option("header", "true").csv(f"{scratch}/in/a")
