@@ -73,7 +73,7 @@ def test_stream_bureau_balance_against_static_loans(spark, scratch):
     assert rows_match(got.collect(), want.collect())
 
 
-@pytest.mark.parametrize("table", [P.INSTALLMENTS, P.POS_CASH])
+@pytest.mark.parametrize("table", [P.INSTALLMENTS, P.POS_CASH, P.BUREAU_BALANCE])
 def test_stream_aggregates_take_many_files_at_once(spark, scratch, table):
     t = cases.warehouse(spark)
     _drop_files(t[table], f"{scratch}/in")
