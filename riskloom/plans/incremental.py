@@ -9,8 +9,10 @@ State, committed together per batch in a :class:`SnapshotStore`:
   and ``links_by_client``: the bureau's (client, loan) rows, indexed both ways; a
   client's month features are recomputed from its links whenever one of its loans
   gets months or it gets a new loan;
-* ``client_bureau_balance``: those month features per client;
-* ``fact`` and ``features``: the application rows and the feature table.
+* ``features``: the feature table, with every application column.
+
+A batch only changes the features of the tables it brings rows for, so the others are
+taken over from the stored feature table.
 
 Every table is stored in hash buckets of its key, and a batch rewrites only the
 buckets holding keys it touches; every other bucket keeps its committed files. The
@@ -21,6 +23,8 @@ rerunning a batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,25 +77,22 @@ class FeatureTableMaintainer:
             return [0]
         return sorted(r[0] for r in keys.select(self._bucket(key).alias(BUCKET)).distinct().collect())
 
-    def _rows_for(self, name: str, keys: DataFrame, key: str, written: dict | None = None) -> DataFrame | None:
+    def _rows_for(self, name: str, keys: DataFrame, key: str, written: dict) -> DataFrame:
         """Rows of ``name`` (as this batch left it) whose key is in ``keys``, reading
         only their buckets."""
-        entry = (written or {}).get(name)
-        part = self.store.read_buckets(name, self._buckets_of(keys, key), entry)
-        return None if part is None else part.join(keys.select(key).distinct(), key, "left_semi")
-
-    def _rewrite(self, name: str, changed: DataFrame, key: str, replace: bool = True) -> dict:
-        """New rows for the buckets of ``changed``: the stored rows of those buckets (minus
-        the changed keys when ``replace``) plus ``changed``. Other buckets are kept."""
-        buckets = self._buckets_of(changed, key)
+        part = self.store.read_buckets(name, self._buckets_of(keys, key), written.get(name))
+        return part.join(keys.select(key), key, "left_semi")
+
+    def _add(self, name: str, new: DataFrame, merge_cols: list[Column], key: str) -> dict:
+        """Adds ``new`` to the stored rows of the buckets it touches; other buckets are kept.
+        With ``merge_cols``, rows of one key become one row."""
+        buckets = self._buckets_of(new, key)
         current = self.store.read_buckets(name, buckets)
         if not buckets and current is not None:
             return self.store.bucket_entry(name)
-        if current is None:
-            rows = changed
-        else:
-            kept = current.join(changed.select(key).distinct(), key, "left_anti") if replace else current
-            rows = kept.unionByName(changed)
+        rows = new if current is None else current.unionByName(new)
+        if merge_cols:
+            rows = rows.groupBy(key).agg(*merge_cols)
         return self.store.write_buckets(rows.withColumn(BUCKET, self._bucket(key)), name, BUCKET)
 
     # --- jobs ----------------------------------------------------------------------
@@ -103,103 +104,81 @@ class FeatureTableMaintainer:
         base = fact.drop(P.DATASET)
         buckets = max(1, -(-base.count() // self.rows_per_bucket))
         self.store.commit(f"{batch_id}-layout", {}, {"buckets": buckets})
-        written = {
-            "fact": self.store.write_buckets(base.withColumn(BUCKET, self._bucket(KEY)), "fact", BUCKET),
-            "features": self.store.write_buckets(
-                self._with_features(base, {}).withColumn(BUCKET, self._bucket(KEY)), "features", BUCKET
-            ),
-        }
-        self.store.commit(batch_id, written)
+        none = base.select("*", *[F.lit(0).cast(_feature_type(src)).alias(name) for src, name in P.MASTER_FEATURES])
+        written = self.store.write_buckets(none.withColumn(BUCKET, self._bucket(KEY)), "features", BUCKET)
+        self.store.commit(batch_id, {"features": written})
 
     def features(self) -> DataFrame:
         return self.store.read("features")
 
-    def _merge_partials(self, name: str, batch_partials: DataFrame, merge_cols: list[Column], key: str) -> dict:
-        old = self._rows_for(name, batch_partials, key)
-        both = batch_partials if old is None else old.unionByName(batch_partials)
-        return self._rewrite(name, both.groupBy(key).agg(*merge_cols), key)
-
-    def _with_features(self, base: DataFrame, finals: dict[str, DataFrame]) -> DataFrame:
-        out = base
-        wanted = {c for c, _ in P.MASTER_FEATURES}
-        for block in finals.values():
-            cols = [c for c in block.columns if c in wanted]
-            out = out.join(block.select(KEY, *cols), KEY, "left")
-        return out.select(
-            *[F.col(c) for c in base.columns],
-            *[
-                (fill_zero(F.col(src)) if src in out.columns else F.lit(0).cast(_feature_type(src))).alias(name)
-                for src, name in P.MASTER_FEATURES
-            ],
-        )
-
     def refresh(self, batch_id: str, batch: dict[str, DataFrame]) -> bool:
         """Applies one batch of new history rows (table name -> rows). Returns False when
         the batch was already applied."""
         if self.store.applied(batch_id):
             return False
         written: dict[str, dict] = {}
-        touched: list[DataFrame] = []
-
-        for table, rows in batch.items():
-            if table not in feat.CLIENT_BLOCK_SPECS:
-                continue
-            spec = feat.CLIENT_BLOCK_SPECS[table][1]()
-            partials = rows.groupBy(KEY).agg(*feat.partial_columns(spec))
-            written[_partial_name(table)] = self._merge_partials(
-                _partial_name(table), partials, feat.merge_columns(spec), KEY
-            )
-            touched.append(rows.select(KEY))
-
-        new_links = batch[P.BUREAU].select(KEY, LOAN) if P.BUREAU in batch else None
-        new_months = feat.bureau_balance_per_loan(batch[P.BUREAU_BALANCE]) if P.BUREAU_BALANCE in batch else None
-        if new_links is not None or new_months is not None:
-            written.update(self._refresh_bureau_balance(new_links, new_months, touched))
-
-        if touched:
-            self._refresh_features(_union(touched).distinct(), written)
-        self.store.commit(batch_id, written)
+        changes: list[DataFrame] = []
+        held: list[DataFrame] = []
+
+        def once(rows: DataFrame) -> DataFrame:
+            """Keeps what several steps read, so that it is worked out once."""
+            held.append(rows.persist())
+            return held[-1]
+
+        try:
+            for table, rows in batch.items():
+                if table in feat.CLIENT_BLOCK_SPECS:
+                    spec, name = feat.CLIENT_BLOCK_SPECS[table][1](), _partial_name(table)
+                    partials = once(rows.groupBy(KEY).agg(*feat.partial_columns(spec)))
+                    written[name] = self._add(name, partials, feat.merge_columns(spec), KEY)
+                    changes.append(self._rows_for(name, partials, KEY, written).select(KEY, *feat.final_columns(spec)))
+            months = self._refresh_months(batch, written, once)
+            if months is not None:
+                changes.append(months)
+            if changes:
+                written["features"] = self._refresh_features(changes, once)
+            self.store.commit(batch_id, written)
+        finally:
+            for rows in held:
+                rows.unpersist()
         return True
 
-    def _refresh_bureau_balance(self, new_links, new_months, touched: list[DataFrame]) -> dict:
-        written = {}
-        if new_links is not None:
-            written["links_by_loan"] = self._rewrite("links_by_loan", new_links, LOAN, replace=False)
-            written["links_by_client"] = self._rewrite("links_by_client", new_links, KEY, replace=False)
-        if new_months is not None:
-            old = self._rows_for("loan_months", new_months, LOAN)
-            both = new_months if old is None else old.unionByName(new_months)
-            merged = both.groupBy(LOAN).agg(*[F.sum(c).alias(c) for c in _LOAN_COUNTS])
-            written["loan_months"] = self._rewrite("loan_months", merged, LOAN)
-
-        if not (self.store.has("links_by_loan") or "links_by_loan" in written):
-            return written
-        if not (self.store.has("loan_months") or "loan_months" in written):
-            return written
+    def _refresh_months(self, batch: dict[str, DataFrame], written: dict, once: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Month features of the clients that got a loan or months of one; None if there are none."""
         affected = []
-        if new_links is not None:
-            affected.append(new_links.select(KEY))
-        if new_months is not None:
-            month_loans = new_months.select(LOAN).distinct()
-            affected.append(self._rows_for("links_by_loan", month_loans, LOAN, written).select(KEY))
-        clients = _union(affected).distinct()
+        if P.BUREAU in batch:
+            links = once(batch[P.BUREAU].select(KEY, LOAN))
+            written["links_by_loan"] = self._add("links_by_loan", links, [], LOAN)
+            written["links_by_client"] = self._add("links_by_client", links, [], KEY)
+            affected.append(links.select(KEY))
+        if P.BUREAU_BALANCE in batch:
+            months = once(feat.bureau_balance_per_loan(batch[P.BUREAU_BALANCE]))
+            written["loan_months"] = self._add("loan_months", months, [F.sum(c).alias(c) for c in _LOAN_COUNTS], LOAN)
+            if "links_by_loan" in written or self.store.has("links_by_loan"):
+                affected.append(self._rows_for("links_by_loan", months, LOAN, written).select(KEY))
+        if not affected or not ("loan_months" in written or self.store.has("loan_months")):
+            return None
         # Only the buckets of the affected clients (and of their loans) are read.
-        their_links = self._rows_for("links_by_client", clients, KEY, written)
-        their_loans = self._rows_for("loan_months", their_links.select(LOAN).distinct(), LOAN, written)
-        recomputed = feat.bureau_balance_from_loan_counts(their_links, their_loans, KEY, LOAN)
-        written["client_bureau_balance"] = self._rewrite("client_bureau_balance", recomputed, KEY)
-        touched.append(clients)
-        return written
-
-    def _refresh_features(self, clients: DataFrame, written: dict) -> None:
-        finals = {}
-        for table, (_, spec_fn) in feat.CLIENT_BLOCK_SPECS.items():
-            part = self._rows_for(_partial_name(table), clients, KEY, written)
-            if part is not None:
-                finals[table] = part.select(KEY, *feat.final_columns(spec_fn()))
-        bb = self._rows_for("client_bureau_balance", clients, KEY, written)
-        if bb is not None:
-            finals[P.BUREAU_BALANCE] = bb
-        base = self._rows_for("fact", clients, KEY)
-        rows = self._with_features(base, finals)
-        written["features"] = self._rewrite("features", rows, KEY)
+        clients = once(_union(affected).distinct())
+        their_links = once(self._rows_for("links_by_client", clients, KEY, written))
+        loans = self.store.read_buckets("loan_months", self._buckets_of(their_links, LOAN), written.get("loan_months"))
+        return feat.bureau_balance_from_loan_counts(their_links, loans, KEY, LOAN)
+
+    def _refresh_features(self, changes: list[DataFrame], once: Callable[[DataFrame], DataFrame]) -> dict:
+        """Puts the new features of changed clients, one frame for each history table, into
+        the stored feature table."""
+        names = dict(P.MASTER_FEATURES)
+        parts = [part.select(KEY, *[fill_zero(c).alias(names[c]) for c in part.columns if c in names]) for part in changes]
+        every = parts[0]
+        for part in parts[1:]:
+            every = every.unionByName(part, allowMissingColumns=True)
+        new = [c for c in every.columns if c != KEY]
+        changed = once(every.groupBy(KEY).agg(*[F.max(c).alias(f"_new_{c}") for c in new]))
+        buckets = self._buckets_of(changed, KEY)
+        if not buckets:
+            return self.store.bucket_entry("features")
+        stored = self.store.read_buckets("features", buckets)
+        rows = stored.join(changed, KEY, "left").select(
+            *[F.coalesce(f"_new_{c}", c).alias(c) if c in new else F.col(c) for c in stored.columns]
+        )
+        return self.store.write_buckets(rows.withColumn(BUCKET, self._bucket(KEY)), "features", BUCKET)

@@ -44,6 +44,20 @@ def test_refresh_equals_batch_build_and_rerun_changes_nothing(spark, scratch, ro
     assert m.buckets == (4 if rows_per_bucket == 1 else 1)
 
 
+def test_refresh_reads_a_batch_once(spark, scratch):
+    t = cases.warehouse(spark)
+    m = FeatureTableMaintainer(spark, scratch)
+    m.initialize(assemble.fact_application(t[P.APPLICATION_TRAIN], t[P.APPLICATION_TEST]))
+    rows, seen = t[P.INSTALLMENTS], spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        seen.add(1)
+        return row
+
+    m.refresh("payments", {P.INSTALLMENTS: spark.createDataFrame(rows.rdd.map(noted), rows.schema)})
+    assert seen.value == rows.count() > 0
+
+
 def _drop_files(df, folder):
     df.repartition(3).write.parquet(folder)
 
