@@ -19,11 +19,7 @@ def _refresh_with(maintainer: FeatureTableMaintainer, table: str, checkpoint: st
     prefix = batch_prefix(maintainer.store, table, checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            maintainer.refresh(f"{prefix}{epoch_id}", {table: rows})
-        finally:
-            rows.unpersist()
+        maintainer.refresh(f"{prefix}{epoch_id}", {table: batch})
 
     return apply
 
